@@ -323,3 +323,65 @@ def traffic_pattern_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 def consumption_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.consumption_forecast(_metrics(spark, folder), DEFAULT)
+
+
+# Files, tables and streams -------------------------------------------------------------------
+# These jobs keep their outputs and state under the session's shared checkpoint folder, in a
+# fresh sub-folder per call.
+
+def _responses_path(folder: str) -> str:
+    return f"{folder.rstrip('/')}/metric_responses.parquet"
+
+
+def capacity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Whole advisor run written as CSV files; returns the written summary read back."""
+    from billwise.plans import report
+    from billwise.session import job_dir
+
+    out = job_dir(spark, "capacity_report")
+    report.capacity_report(_exports(spark, folder), DEFAULT, out)
+    return report.read_summary(spark, out)
+
+
+def merge_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
+    """Backfill the persistent sample table one collection day at a time."""
+    from billwise.plans.sample_table import backfill_sample_table
+    from billwise.session import job_dir
+
+    ex = _exports(spark, folder)
+    return backfill_sample_table(spark, ex.metric_responses, ex.metric_listing, job_dir(spark, "sample_table"))
+
+
+def stream_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
+    from billwise.session import job_dir
+    from billwise.streaming.ingest import stream_metric_samples as ingest
+
+    work = job_dir(spark, "stream_metric_samples")
+    return ingest(spark, _responses_path(folder), _exports(spark, folder).metric_listing,
+                  f"{work}/table", f"{work}/checkpoint")
+
+
+def streaming_hourly_ondemand_cost(spark: SparkSession, folder: str) -> DataFrame:
+    from billwise.session import job_dir
+    from billwise.streaming.ingest import streaming_hourly_ondemand_cost as run
+
+    work = job_dir(spark, "streaming_hourly_ondemand_cost")
+    return run(spark, _responses_path(folder), _exports(spark, folder).metric_listing,
+               f"{work}/out", f"{work}/checkpoint", DEFAULT)
+
+
+def streaming_capacity_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    from billwise.session import job_dir
+    from billwise.streaming.ingest import streaming_capacity_alerts as run
+
+    work = job_dir(spark, "streaming_capacity_alerts")
+    return run(spark, _responses_path(folder), _exports(spark, folder).metric_listing,
+               f"{work}/out", f"{work}/checkpoint")
+
+
+def incremental_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the exports day by day into the persistent advice table."""
+    from billwise.plans.incremental import replay_by_day
+    from billwise.session import job_dir
+
+    return replay_by_day(spark, _exports(spark, folder), job_dir(spark, "incremental_capacity_report"), DEFAULT)

@@ -1,0 +1,61 @@
+"""State updates of the streaming jobs, run inside Spark's Python workers.
+
+Plain pandas only: the module imports nothing from the rest of the package, so it is shipped to
+the workers by value with the stateful functions that use it.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+
+MINUTE_US = 60 * 1_000_000
+HOUR_US = 60 * MINUTE_US
+
+
+def latest_per_sample(frame: pd.DataFrame, key: list[str]) -> pd.DataFrame:
+    ordered = frame.sort_values(key + ["collected", "response_id", "unit"], kind="stable")
+    return ordered.drop_duplicates(key, keep="last")
+
+
+def _merge(frames: Iterator[pd.DataFrame], state, cols: list[str], key: list[str]) -> pd.DataFrame:
+    parts = [f[cols] for f in frames]
+    if state.exists:
+        parts.append(pd.DataFrame(dict(zip(cols, state.get))))
+    merged = latest_per_sample(pd.concat(parts, ignore_index=True), key)
+    state.update(tuple(merged[c].tolist() for c in cols))
+    return merged
+
+
+def hourly_update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge new samples of one resource, consumed metric and day into the state (latest
+    collection per sample time) and emit the day's hourly sums."""
+    account, region, name, metric, day = key
+    merged = _merge(frames, state, ["ts", "collected", "response_id", "unit"], ["ts"])
+    hours = merged.groupby(merged["ts"] - merged["ts"] % HOUR_US)["unit"].sum()
+    yield pd.DataFrame({"account_id": account, "region": region, "name": name, "metric_name": metric,
+                        "hour": hours.index.astype("int64"), "ondemand_unit": hours.to_numpy(dtype=float)})
+
+
+def alert_update(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+    """Merge new consumed and provisioned samples of one resource, direction and day into the
+    state and emit the day's current alerts: minutes whose summed units / 60 exceed the mean
+    provisioned capacity of their hour.  A first row without a minute marks the re-evaluation."""
+    account, region, name, direction, day = key
+    merged = _merge(frames, state, ["provisioned", "ts", "collected", "response_id", "unit"],
+                    ["provisioned", "ts"])
+    prov = merged[merged["provisioned"]]
+    consumed = merged[~merged["provisioned"]]
+    levels = prov.groupby(prov["ts"] - prov["ts"] % HOUR_US)["unit"].mean()
+    per_minute = consumed.groupby(consumed["ts"] - consumed["ts"] % MINUTE_US)["unit"].sum()
+    minutes = per_minute.index.to_numpy(dtype="int64")
+    level = levels.reindex(minutes - minutes % HOUR_US).to_numpy(dtype=float)
+    rate = per_minute.to_numpy(dtype=float) / 60.0
+    over = rate > level
+    out = pd.DataFrame({"minute": pd.array([None] + minutes[over].tolist(), dtype="Int64"),
+                        "rate": [float("nan")] + rate[over].tolist(),
+                        "provisioned_unit": [float("nan")] + level[over].tolist()})
+    out["account_id"], out["region"], out["name"], out["direction"] = account, region, name, direction
+    out["day"] = int(day)
+    yield out[["account_id", "region", "name", "direction", "day", "minute", "rate", "provisioned_unit"]]
