@@ -23,7 +23,7 @@ def _exports(spark: SparkSession, folder: str) -> Exports:
 
 def _metrics(spark: SparkSession, folder: str, config: AdvisorConfig = DEFAULT) -> DataFrame:
     ex = _exports(spark, folder)
-    return samples.prepare_metrics(ex.metric_responses, ex.metric_listing, config)
+    return samples.clean_metrics(ex.metric_responses, ex.metric_listing, config)
 
 
 def _catalog(ex: Exports, config: AdvisorConfig = DEFAULT) -> DataFrame:
@@ -31,7 +31,7 @@ def _catalog(ex: Exports, config: AdvisorConfig = DEFAULT) -> DataFrame:
 
 
 def _hourly(ex: Exports, config: AdvisorConfig = DEFAULT) -> DataFrame:
-    metrics = samples.prepare_metrics(ex.metric_responses, ex.metric_listing, config)
+    metrics = samples.clean_metrics(ex.metric_responses, ex.metric_listing, config)
     return costs.hourly_costs(metrics, capacity.estimate_capacity(metrics, config), config)
 
 
@@ -96,7 +96,8 @@ def period_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_metrics(spark: SparkSession, folder: str) -> DataFrame:
-    return _metrics(spark, folder)
+    ex = _exports(spark, folder)
+    return samples.prepare_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,7 +166,7 @@ def scaling_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def estimate_above_max_capacity(spark: SparkSession, folder: str) -> DataFrame:
     ex = _exports(spark, folder)
-    metrics = samples.prepare_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
+    metrics = samples.clean_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
     return fleet.estimate_above_max_capacity(capacity.estimate_capacity(metrics, DEFAULT), _catalog(ex))
 
 
@@ -230,13 +231,13 @@ def account_consumption_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def configured_vs_observed_capacity(spark: SparkSession, folder: str) -> DataFrame:
     ex = _exports(spark, folder)
-    metrics = samples.prepare_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
+    metrics = samples.clean_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
     return fleet.configured_vs_observed_capacity(ex.table_descriptors, costs.hourly_provisioned(metrics))
 
 
 def idle_provisioned_resources(spark: SparkSession, folder: str) -> DataFrame:
     ex = _exports(spark, folder)
-    metrics = samples.prepare_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
+    metrics = samples.clean_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
     pairs = capacity.pair_directions(capacity.consumed_rates(metrics))
     return fleet.idle_provisioned_resources(catalog.expand_resources(ex.table_descriptors), pairs, metrics,
                                             costs.hourly_provisioned_cost(metrics, DEFAULT))

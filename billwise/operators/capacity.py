@@ -31,14 +31,14 @@ from billwise.config import AdvisorConfig, CONSUMED_METRICS, CONSUMED_READ, CONS
 from billwise.functions import floor_to_day, is_consumed
 from billwise.operators import autoscaling
 from billwise.operators.autoscaling import simulate
-from billwise.operators.samples import RESOURCE, SERIES
+from billwise.operators.samples import RESOURCE, SERIES, consumed_rows, provisioned_rows
 
 # Workers need not have this package installed: the recurrence travels with the function.
 cloudpickle.register_pickle_by_value(autoscaling)
 
 def consumed_rates(metrics: DataFrame) -> DataFrame:
     """Consumed series numbered from 0 in time order, with the per-second rate ``unitps``."""
-    return (metrics.where(is_consumed("metric_name"))
+    return (consumed_rows(metrics)
             .select("account_id", "region", "name", "metric_name", "timestamp",
                     (F.row_number().over(Window.partitionBy(*SERIES).orderBy("timestamp")) - 1).cast("long").alias("step"),
                     "unit", (F.col("unit") / F.lit(60.0)).alias("unitps")))

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from billwise.config import AdvisorConfig, PROVISIONED_METRICS
 from billwise.functions import base_table_name, consumed_to_provisioned, floor_to_hour, hour_price, is_consumed, request_price
-from billwise.operators.samples import SERIES
+from billwise.operators.samples import SERIES, by_resource, consumed_rows, provisioned_rows
 
 _HOUR_KEY = SERIES + ["timestamp"]
 
 
 def hourly_provisioned(metrics: DataFrame) -> DataFrame:
     """Mean provisioned capacity per resource, direction and hour."""
-    return (metrics.where(F.col("metric_name").isin(*PROVISIONED_METRICS))
+    return (provisioned_rows(metrics)
             .groupBy(*SERIES, floor_to_hour("timestamp").alias("timestamp"))
             .agg(F.avg("unit").alias("provisioned_unit")))
 
@@ -28,7 +28,7 @@ def hourly_provisioned_cost(metrics: DataFrame, config: AdvisorConfig) -> DataFr
 
 def hourly_ondemand_cost(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
     """On-demand cost per hour of all consumed minutes of each resource and direction."""
-    return (metrics.where(is_consumed("metric_name"))
+    return (consumed_rows(metrics)
             .groupBy(*SERIES, floor_to_hour("timestamp").alias("timestamp"))
             .agg(F.sum("unit").alias("ondemand_unit"))
             .withColumn("ondemand_cost", F.col("ondemand_unit") * request_price("metric_name", config)))
@@ -38,8 +38,9 @@ def hourly_costs(metrics: DataFrame, estimates: DataFrame, config: AdvisorConfig
     """Per resource, direction and hour with estimates: simulated, actual and on-demand cost.
 
     Estimated hours and actual provisioned hours are combined by a union and one aggregate on the
-    hour key rather than a join: both inputs are partitioned by resource already, so the
-    aggregate needs no further exchange.  An hour counts only if it has estimate rows.
+    hour key rather than a join.  The union is hash-partitioned by resource, so this aggregate and
+    the per-resource totals after it share one exchange.  An hour counts only if it has
+    estimate rows.
     """
     est = estimates.select(
         "account_id", "region", "name",
@@ -47,11 +48,11 @@ def hourly_costs(metrics: DataFrame, estimates: DataFrame, config: AdvisorConfig
         floor_to_hour("timestamp").alias("timestamp"),
         F.col("unit").alias("consumed"), F.col("estunit"),
         F.lit(None).cast("double").alias("provisioned"))
-    prov = (metrics.where(F.col("metric_name").isin(*PROVISIONED_METRICS))
+    prov = (provisioned_rows(metrics)
             .select("account_id", "region", "name", "metric_name", floor_to_hour("timestamp").alias("timestamp"),
                     F.lit(None).cast("double").alias("consumed"), F.lit(None).cast("double").alias("estunit"),
                     F.col("unit").alias("provisioned")))
-    hours = (est.unionByName(prov)
+    hours = (by_resource(est.unionByName(prov))
              .groupBy(*_HOUR_KEY)
              .agg(F.sum("consumed").alias("ondemand_unit"),
                   F.avg("estunit").alias("est_provisioned_unit"),

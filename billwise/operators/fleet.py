@@ -15,7 +15,7 @@ from billwise.config import (
 )
 from billwise.functions import base_table_name, consumed_to_provisioned, direction_of, is_consumed, utc_day
 from billwise.operators.catalog import latest_descriptors
-from billwise.operators.samples import RESOURCE, SERIES, in_window
+from billwise.operators.samples import RESOURCE, SERIES, in_window, consumed_rows, provisioned_rows
 
 ACCOUNT = ["account_id", "region"]
 
@@ -129,7 +129,7 @@ def idle_provisioned_resources(resources: DataFrame, pairs: DataFrame, metrics:
     their provisioned capacity cost in the window."""
     prov = resources.where(F.col("throughput_mode") == "Provisioned").select(*RESOURCE).distinct()
     unpaired = prov.join(pairs.select(*RESOURCE).distinct(), RESOURCE, "left_anti")
-    minutes = (metrics.where(is_consumed("metric_name")).groupBy(*RESOURCE)
+    minutes = (consumed_rows(metrics).groupBy(*RESOURCE)
                .agg(F.count(F.when(F.col("metric_name") == CONSUMED_READ, 1)).alias("read_minutes"),
                     F.count(F.when(F.col("metric_name") == CONSUMED_WRITE, 1)).alias("write_minutes")))
     cost = provisioned_cost_hours.groupBy(*RESOURCE).agg(F.sum("current_provisioned_cost").alias("provisioned_cost"))
@@ -168,11 +168,11 @@ def hourly_utilization(metrics: DataFrame) -> DataFrame:
     """Consumed rate over provisioned capacity for each hour that has both, per direction."""
     from billwise.functions import floor_to_hour
 
-    consumed = (metrics.where(is_consumed("metric_name"))
+    consumed = (consumed_rows(metrics)
                 .select(*RESOURCE, consumed_to_provisioned("metric_name").alias("metric_name"),
                         floor_to_hour("timestamp").alias("timestamp"), F.col("unit").alias("consumed"),
                         F.lit(None).cast("double").alias("provisioned")))
-    provisioned = (metrics.where(F.col("metric_name").isin(*PROVISIONED_METRICS))
+    provisioned = (provisioned_rows(metrics)
                    .select(*RESOURCE, "metric_name", floor_to_hour("timestamp").alias("timestamp"),
                            F.lit(None).cast("double").alias("consumed"), F.col("unit").alias("provisioned")))
     hours = (consumed.unionByName(provisioned).groupBy(*SERIES, "timestamp")
@@ -243,7 +243,7 @@ def overprovisioned_hours(hourly: DataFrame) -> DataFrame:
 
 def read_write_mix(metrics: DataFrame) -> DataFrame:
     """Read and write consumed units per resource over the window, and the write share."""
-    consumed = metrics.where(is_consumed("metric_name"))
+    consumed = consumed_rows(metrics)
     agg = consumed.groupBy(*RESOURCE).agg(
         F.coalesce(F.sum(F.when(F.col("metric_name") == CONSUMED_READ, F.col("unit"))), F.lit(0.0)).alias("read_units"),
         F.coalesce(F.sum(F.when(F.col("metric_name") == CONSUMED_WRITE, F.col("unit"))), F.lit(0.0)).alias("write_units"))
@@ -280,7 +280,7 @@ def configured_vs_observed_capacity(descriptors: DataFrame, provisioned_hours: D
 
 def account_consumption_daily(metrics: DataFrame) -> DataFrame:
     """Consumed read and write units and active resources per account, region and UTC day."""
-    consumed = metrics.where(is_consumed("metric_name")).withColumn("day", utc_day("timestamp"))
+    consumed = consumed_rows(metrics).withColumn("day", utc_day("timestamp"))
     return consumed.groupBy(*ACCOUNT, "day").agg(
         F.coalesce(F.sum(F.when(F.col("metric_name") == CONSUMED_READ, F.col("unit"))), F.lit(0.0)).alias("read_units"),
         F.coalesce(F.sum(F.when(F.col("metric_name") == CONSUMED_WRITE, F.col("unit"))), F.lit(0.0)).alias("write_units"),
@@ -312,6 +312,6 @@ def approx_rate_percentiles(rates: DataFrame, accuracy: int = 10_000) -> DataFra
 
 def approx_active_resources(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct resources with consumption per account, region and UTC day (HyperLogLog)."""
-    consumed = metrics.where(is_consumed("metric_name"))
+    consumed = consumed_rows(metrics)
     return (consumed.groupBy(*ACCOUNT, utc_day("timestamp").alias("day"))
             .agg(F.approx_count_distinct("name", rsd).alias("active")))

@@ -25,6 +25,7 @@ from billwise.functions import floor_to_hour, floor_to_minute, is_consumed, reso
 RESOURCE = ["account_id", "region", "name"]
 SERIES = RESOURCE + ["metric_name"]
 SAMPLE_KEY = SERIES + ["timestamp"]
+FAMILY = "consumed"
 
 
 def flatten_samples(responses: DataFrame) -> DataFrame:
@@ -139,10 +140,30 @@ def rollup_periods(clean: DataFrame) -> DataFrame:
     metric = F.col("metric_name")
     rolled = (clean.where(metric.isin(*CAPACITY_METRICS))
               .groupBy(*SERIES, _period(metric).alias("timestamp"))
-              .agg(F.sum("unit").alias("total"), F.avg("unit").alias("mean"), F.count("*").alias("samples")))
+              .agg(F.sum("unit").alias("total"), F.avg("unit").alias("mean"), F.count("*").alias("samples"),
+                   F.max(is_consumed(metric)).alias(FAMILY)))
     return rolled.select(*SERIES, "timestamp",
-                         F.when(is_consumed(metric), F.col("total")).otherwise(F.col("mean")).alias("unit"),
-                         "samples")
+                         F.when(F.col(FAMILY), F.col("total")).otherwise(F.col("mean")).alias("unit"),
+                         "samples", FAMILY)
+
+
+def consumed_rows(metrics: DataFrame) -> DataFrame:
+    """Consumed rows of a metrics frame.
+
+    Frames from ``clean_metrics`` carry the family flag computed by the rollup; filtering on it
+    keeps the filter above the rollup, so the consumed and provisioned branches of one plan share
+    a single scan and exchange instead of each pushing its own filter into the scan.
+    """
+    if FAMILY in metrics.columns:
+        return metrics.where(F.col(FAMILY))
+    return metrics.where(is_consumed("metric_name"))
+
+
+def provisioned_rows(metrics: DataFrame) -> DataFrame:
+    """Provisioned rows of a metrics frame (see ``consumed_rows``)."""
+    if FAMILY in metrics.columns:
+        return metrics.where(~F.col(FAMILY))
+    return metrics.where(F.col("metric_name").isin(*PROVISIONED_METRICS))
 
 
 def clean_samples(responses: DataFrame, listing: DataFrame, config: AdvisorConfig | None = None) -> DataFrame:
@@ -162,7 +183,12 @@ def period_rollup(responses: DataFrame) -> DataFrame:
     return rollup_periods(clean).select(*SERIES, "timestamp", "unit", "samples")
 
 
+def clean_metrics(responses: DataFrame, listing: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """``prepare_metrics`` plus the boolean family column ``consumed`` used by later stages."""
+    rolled = rollup_periods(clean_samples(responses, listing, config))
+    return rolled.select("account_id", "region", "metric_name", "timestamp", "name", "unit", FAMILY)
+
+
 def prepare_metrics(responses: DataFrame, listing: DataFrame, config: AdvisorConfig) -> DataFrame:
     """Clean capacity series of the window: per-minute consumed sums, hourly provisioned means."""
-    rolled = rollup_periods(clean_samples(responses, listing, config))
-    return rolled.select("account_id", "region", "metric_name", "timestamp", "name", "unit")
+    return clean_metrics(responses, listing, config).drop(FAMILY)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from billwise.config import AdvisorConfig
 from billwise.functions import floor_to_hour, is_consumed, timestamp_lit
 from billwise.functions.timebuckets import DAY_US, HOUR_US, MINUTE_US
-from billwise.operators.samples import SERIES
+from billwise.operators.samples import SERIES, consumed_rows, provisioned_rows
 
 
 def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -22,7 +22,7 @@ def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
     order = Window.partitionBy(*SERIES).orderBy("timestamp")
     us = F.unix_micros("timestamp")
     gap = us - F.lag(us).over(order)
-    starts = (metrics.where(is_consumed("metric_name"))
+    starts = (consumed_rows(metrics)
               .select(*SERIES, "timestamp", "unit",
                       F.when(gap.isNull() | (gap >= F.lit(gap_minutes * MINUTE_US)), 1).otherwise(0).alias("new")))
     numbered = starts.withColumn("session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
@@ -35,7 +35,7 @@ def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
 
 
 def _hourly_units(metrics: DataFrame) -> DataFrame:
-    return (metrics.where(is_consumed("metric_name"))
+    return (consumed_rows(metrics)
             .groupBy(*SERIES, floor_to_hour("timestamp").alias("hour"))
             .agg(F.sum("unit").alias("units"), F.count("*").alias("minutes")))
 
@@ -50,7 +50,7 @@ def traffic_pattern_classes(metrics: DataFrame, config: AdvisorConfig) -> DataFr
     """
     window_hours = config.lookback_days * 24
     window_minutes = window_hours * 60
-    minutes = (metrics.where(is_consumed("metric_name")).groupBy(*SERIES)
+    minutes = (consumed_rows(metrics).groupBy(*SERIES)
                .agg(F.count("*").alias("active_minutes"), F.avg("unit").alias("mean_minute"),
                     F.max("unit").alias("peak_minute"), F.sum("unit").alias("total")))
     hours = _hourly_units(metrics)
@@ -89,7 +89,7 @@ def consumption_forecast(metrics: DataFrame, config: AdvisorConfig, history_days
              .where((F.col("hour") >= timestamp_lit(start)) & (F.col("hour") < timestamp_lit(config.window_end))))
     hod = F.pmod(F.unix_micros("hour"), F.lit(DAY_US))
     profile = (hours.groupBy(*SERIES, hod.alias("offset")).agg(F.sum("units").alias("units")))
-    series = metrics.where(is_consumed("metric_name")).select(*SERIES).distinct()
+    series = consumed_rows(metrics).select(*SERIES).distinct()
     offsets = F.sequence(F.lit(0), F.lit(23)).alias("h")
     grid = series.select(*SERIES, F.explode(offsets).alias("h")).withColumn(
         "offset", F.col("h").cast("long") * F.lit(HOUR_US))
