@@ -58,9 +58,11 @@ def _bag(rows):
     return Counter(tuple(_norm(v) for v in row) for row in rows)
 
 
-@pytest.fixture(scope="module")
-def fleet(data_dir):
-    folder = os.path.join(data_dir, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def fleet(request, data_dir):
+    folder = os.path.join(data_dir, request.param)
+    if not os.path.isdir(folder):
+        pytest.skip(f"no {request.param} fleet under the test data folder")
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
