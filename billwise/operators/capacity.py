@@ -49,9 +49,11 @@ def with_trailing_demand(rates: DataFrame) -> DataFrame:
 
     Frames count rows, not minutes, and exclude the current row; they are NULL at step 0.
     """
-    by_step = Window.partitionBy(*SERIES).orderBy("step")
-    last2 = by_step.rowsBetween(-2, -1)
-    last15 = by_step.rowsBetween(-15, -1)
+    # Timestamps are unique within a series, so time order is step order; sharing the ordering of
+    # the step numbering lets Spark compute both in one sorted window pass.
+    in_order = Window.partitionBy(*SERIES).orderBy("timestamp")
+    last2 = in_order.rowsBetween(-2, -1)
+    last15 = in_order.rowsBetween(-15, -1)
     return rates.select("*",
                         F.min("unitps").over(last2).alias("min2"),
                         F.max("unitps").over(last2).alias("max2"),
@@ -160,9 +162,8 @@ def recent_decrease(estimates: DataFrame) -> DataFrame:
     stepped = estimates.select(*SERIES, "timestamp", "estunit",
                                (F.row_number().over(order) - 1).cast("long").alias("step"),
                                (F.col("estunit") < F.lag("estunit").over(order)).alias("dec"))
-    by_step = Window.partitionBy(*SERIES).orderBy("step")
-    dec15 = F.coalesce(F.max("dec").over(by_step.rowsBetween(-14, -1)), F.lit(False))
-    dec60 = F.coalesce(F.max("dec").over(by_step.rowsBetween(-59, -1)), F.lit(False))
+    dec15 = F.coalesce(F.max("dec").over(order.rowsBetween(-14, -1)), F.lit(False))
+    dec60 = F.coalesce(F.max("dec").over(order.rowsBetween(-59, -1)), F.lit(False))
     return stepped.select(*SERIES, "step", "estunit", dec15.alias("dec15"), dec60.alias("dec60"))
 
 

@@ -28,17 +28,18 @@ SAMPLE_KEY = SERIES + ["timestamp"]
 FAMILY = "consumed"
 
 
-def flatten_samples(responses: DataFrame) -> DataFrame:
-    """One row per sample: the k-th timestamp paired with the k-th value of each result.
+def named_responses(responses: DataFrame) -> DataFrame:
+    """Responses with their resource name; responses without a ``TableName`` dimension are dropped."""
+    return (responses
+            .select("response_id", "account_id", "region", resource_name("Dimensions").alias("name"),
+                    "collected_at", "MetricDataResults")
+            .where(F.col("name").isNotNull()))
 
-    Positions beyond the shorter array, NULL and NaN values, and responses without a
-    ``TableName`` dimension give no row.  Repeated responses repeat their samples.
-    """
-    results = (responses
-               .select("response_id", "account_id", "region",
-                       resource_name("Dimensions").alias("name"), "collected_at",
-                       F.explode("MetricDataResults").alias("result"))
-               .where(F.col("name").isNotNull()))
+
+def explode_samples(named: DataFrame) -> DataFrame:
+    """One row per result and position of named responses (see ``flatten_samples``)."""
+    results = named.select("response_id", "account_id", "region", "name", "collected_at",
+                           F.explode("MetricDataResults").alias("result"))
     samples = results.select(
         "response_id", "account_id", "region", "name",
         F.col("result.Label").alias("metric_name"),
@@ -51,6 +52,15 @@ def flatten_samples(responses: DataFrame) -> DataFrame:
                     "unit", "collected_at"))
 
 
+def flatten_samples(responses: DataFrame) -> DataFrame:
+    """One row per sample: the k-th timestamp paired with the k-th value of each result.
+
+    Positions beyond the shorter array, NULL and NaN values, and responses without a
+    ``TableName`` dimension give no row.  Repeated responses repeat their samples.
+    """
+    return explode_samples(named_responses(responses))
+
+
 def in_window(df: DataFrame, config: AdvisorConfig, column: str = "timestamp") -> DataFrame:
     """Rows whose ``column`` lies in ``[window_end - lookback_days, window_end)``."""
     ts = F.col(column)
@@ -166,20 +176,36 @@ def provisioned_rows(metrics: DataFrame) -> DataFrame:
     return metrics.where(F.col("metric_name").isin(*PROVISIONED_METRICS))
 
 
+def _keep_result(result: Column) -> Column:
+    label = result["Label"]
+    return ((label.isin(*CONSUMED_METRICS) & F.col("admit_consumed"))
+            | (label.isin(*PROVISIONED_METRICS) & F.col("admit_provisioned")))
+
+
 def clean_samples(responses: DataFrame, listing: DataFrame, config: AdvisorConfig | None = None) -> DataFrame:
-    """Admitted, de-duplicated samples partitioned by resource; windowed when a config is given."""
+    """Admitted, de-duplicated samples partitioned by resource; windowed when a config is given.
+
+    Unadmitted results are dropped from each response first, and the responses (compact parallel
+    arrays) are what is shuffled by resource; they are exploded into sample rows after the
+    exchange, so the shuffle moves far fewer bytes than exploded rows would and the explode runs
+    in every partition.
+    """
     table = config.table_name if config is not None else None
-    samples = flatten_samples(responses)
+    kept = (named_responses(responses)
+            .join(resource_admission(listing, table), RESOURCE, "inner")
+            .select("response_id", *RESOURCE, "collected_at",
+                    F.filter("MetricDataResults", _keep_result).alias("MetricDataResults"))
+            .where(F.size("MetricDataResults") > 0))
+    samples = explode_samples(by_resource(kept))
     if config is not None:
         samples = in_window(samples, config)
-    chosen = admitted(samples, resource_admission(listing, table))
-    return latest_per_key(by_resource(chosen))
+    return latest_per_key(samples)
 
 
 def period_rollup(responses: DataFrame) -> DataFrame:
     """All-time rollup of de-duplicated samples of every listed or unlisted capacity series."""
-    samples = flatten_samples(responses).where(F.col("metric_name").isin(*CAPACITY_METRICS))
-    clean = latest_per_key(by_resource(samples))
+    samples = explode_samples(by_resource(named_responses(responses)))
+    clean = latest_per_key(samples.where(F.col("metric_name").isin(*CAPACITY_METRICS)))
     return rollup_periods(clean).select(*SERIES, "timestamp", "unit", "samples")
 
 
