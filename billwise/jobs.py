@@ -175,8 +175,8 @@ def utilization_sweep(spark: SparkSession, folder: str) -> DataFrame:
     from pyspark.sql import functions as F
 
     metrics = _metrics(spark, folder)
-    est = capacity.estimate_capacity_sweep(metrics, SWEEP_UTILIZATIONS, SWEEP_MIN_CAPACITIES)
-    return costs.sweep_totals(est, DEFAULT).select(
+    hourly = capacity.sweep_hourly_estimates(metrics, SWEEP_UTILIZATIONS, SWEEP_MIN_CAPACITIES)
+    return costs.sweep_costs(hourly, DEFAULT).select(
         "account_id", "region", "index_name", "metric_name", F.col("utilization").cast("double"),
         F.col("min_capacity").cast("long"), "est_provisioned_cost", "ondemand_cost")
 

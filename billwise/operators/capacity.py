@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.config import AdvisorConfig, CONSUMED_METRICS, CONSUMED_READ, CONSUMED_WRITE
-from billwise.functions import floor_to_day, is_consumed
+from billwise.functions import floor_to_day, floor_to_hour, is_consumed
 from billwise.operators import autoscaling
 from billwise.operators.autoscaling import simulate
 from billwise.operators.samples import RESOURCE, SERIES, consumed_rows, provisioned_rows
@@ -156,6 +156,38 @@ def estimate_capacity_sweep(metrics: DataFrame, utilizations: Sequence[float],
             .drop("setting"))
 
 
+_HOURLY_SWEEP_OUT = ("account_id string, region string, name string, setting int, side string, "
+                     "hour_us bigint, est_mean double, units double")
+
+
+def sweep_hourly_estimates(metrics: DataFrame, utilizations: Sequence[float],
+                           min_capacities: Sequence[int]) -> DataFrame:
+    """Hourly mean simulated capacity for every (utilization, minimum) pair.
+
+    One row per resource, direction, setting and hour with ``est_provisioned_unit`` and the hour's
+    consumed units of the paired steps (``ondemand_unit``, the same for every setting).  Each
+    resource's series is simulated for all settings and reduced to hours in one task, so the
+    simulation runs once and no per-step rows leave Python.
+    """
+    grid = [(float(u), int(m)) for u in utilizations for m in min_capacities]
+    settings = [(u, u, float(m), float(m)) for u, m in grid]
+    pairs = (_with_midnight(paired_steps(consumed_rates(metrics)))
+             .withColumn("read_hour_us", F.unix_micros(floor_to_hour("read_timestamp")))
+             .withColumn("write_hour_us", F.unix_micros(floor_to_hour("write_timestamp"))))
+    inputs = pairs.select(*RESOURCE, *_UDF_INPUT, "read_hour_us", "write_hour_us")
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return autoscaling.hourly_sweep_frame(pdf, settings)
+
+    hourly = inputs.groupBy(*RESOURCE).applyInPandas(run, _HOURLY_SWEEP_OUT)
+    util_of = F.element_at(F.array(*[F.lit(u) for u, _ in grid]), F.col("setting") + 1)
+    min_of = F.element_at(F.array(*[F.lit(m).cast("long") for _, m in grid]), F.col("setting") + 1)
+    metric = F.when(F.col("side") == "read", F.lit(CONSUMED_READ)).otherwise(F.lit(CONSUMED_WRITE))
+    return hourly.select(*RESOURCE, metric.alias("metric_name"), F.timestamp_micros("hour_us").alias("timestamp"),
+                         util_of.alias("utilization"), min_of.alias("min_capacity"),
+                         F.col("est_mean").alias("est_provisioned_unit"), F.col("units").alias("ondemand_unit"))
+
+
 def recent_decrease(estimates: DataFrame) -> DataFrame:
     """Per step, whether capacity fell between neighbours in the previous 15 or 60 steps."""
     order = Window.partitionBy(*SERIES).orderBy("timestamp")

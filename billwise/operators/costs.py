@@ -77,22 +77,14 @@ def hourly_costs(metrics: DataFrame, estimates: DataFrame, config: AdvisorConfig
         base_table_name("name").alias("base_table_name"))
 
 
-def sweep_totals(sweep_estimates: DataFrame, config: AdvisorConfig) -> DataFrame:
-    """Window totals of simulated and on-demand cost per resource, direction and setting.
-
-    ``sweep_estimates`` holds estimate rows with ``utilization`` and ``min_capacity`` columns;
-    each setting is priced by hour exactly as ``hourly_costs`` does and then summed.
-    """
+def sweep_costs(hourly: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """Window totals per resource, direction and setting from ``sweep_hourly_estimates``."""
     setting = ["utilization", "min_capacity"]
     metric = consumed_to_provisioned("metric_name")
-    hours = (sweep_estimates
-             .groupBy("account_id", "region", "name", metric.alias("metric_name"), *setting,
-                      floor_to_hour("timestamp").alias("timestamp"))
-             .agg(F.sum("unit").alias("ondemand_unit"), F.avg("estunit").alias("est_provisioned_unit")))
-    priced = hours.select(
-        "account_id", "region", F.col("name").alias("index_name"), "metric_name", *setting,
-        (F.col("est_provisioned_unit") * hour_price("metric_name", config)).alias("est_provisioned_cost"),
-        (F.col("ondemand_unit") * request_price("metric_name", config)).alias("ondemand_cost"))
+    priced = hourly.select(
+        "account_id", "region", F.col("name").alias("index_name"), metric.alias("metric_name"), *setting,
+        (F.col("est_provisioned_unit") * hour_price(metric, config)).alias("est"),
+        (F.col("ondemand_unit") * request_price(metric, config)).alias("od"))
     return priced.groupBy("account_id", "region", "index_name", "metric_name", *setting).agg(
-        F.coalesce(F.sum("est_provisioned_cost"), F.lit(0.0)).alias("est_provisioned_cost"),
-        F.coalesce(F.sum("ondemand_cost"), F.lit(0.0)).alias("ondemand_cost"))
+        F.coalesce(F.sum("est"), F.lit(0.0)).alias("est_provisioned_cost"),
+        F.coalesce(F.sum("od"), F.lit(0.0)).alias("ondemand_cost"))
