@@ -52,6 +52,43 @@ def top_savings_resources(summary: DataFrame, limit: int = 100) -> DataFrame:
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def _order_bucket(x: F.Column) -> tuple[F.Column, F.Column]:
+    """An order-preserving coarse key of a double: sign class, then 1/256-octave step of |x|.
+
+    x > y implies (class, step) of x >= that of y, and the number of steps is a constant of the
+    double format, so a group's buckets stay bounded however many rows the group has.
+    """
+    klass = F.signum(x).cast("int")
+    step = F.floor(F.log2(F.abs(x)) * F.lit(256.0))
+    return klass, F.when(klass > 0, step).when(klass < 0, -step).otherwise(F.lit(0)).cast("long")
+
+
+def dense_rank_desc(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+    """Add ``rank``: 1 + the number of rows of the same group with a larger ``value``.
+
+    Written without a window over the whole group, so one huge group (a hot account) is never
+    sorted in a single task: equal values collapse in a partially aggregated count, distinct
+    values are bucketed by an order-preserving key, and the rank is the count above the bucket
+    (a window over at most a constant number of buckets per group) plus the count above the value
+    inside its bucket (a window over one bucket).
+    """
+    klass, step = _order_bucket(F.col(value))
+    distinct = (rows.groupBy(*group, value).agg(F.count("*").alias("n"))
+                .withColumn("klass", klass).withColumn("step", step))
+    buckets = distinct.groupBy(*group, "klass", "step").agg(F.sum("n").alias("bn"))
+    above_bucket = F.sum("bn").over(Window.partitionBy(*group)
+                                    .orderBy(F.col("klass").desc(), F.col("step").desc())
+                                    .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = buckets.select(*group, "klass", "step", F.coalesce(above_bucket, F.lit(0)).alias("offset"))
+    above_value = F.sum("n").over(Window.partitionBy(*group, "klass", "step")
+                                  .orderBy(F.col(value).desc())
+                                  .rowsBetween(Window.unboundedPreceding, -1))
+    ranked = (distinct.withColumn("inside", F.coalesce(above_value, F.lit(0)))
+              .join(offsets, [*group, "klass", "step"])
+              .select(*group, value, (F.lit(1) + F.col("offset") + F.col("inside")).cast("int").alias("rank")))
+    return rows.join(ranked, [*group, value])
+
+
 def savings_rank_within_account(summary: DataFrame) -> DataFrame:
     """Sports rank of each resource-direction's saving within its account and region, and its
     share of the account's positive savings."""
@@ -59,8 +96,7 @@ def savings_rank_within_account(summary: DataFrame) -> DataFrame:
             .select("account_id", "region", "index_name", "metric_name", _saving().alias("saving")))
     positive = (rows.groupBy(*ACCOUNT)
                 .agg(F.sum(F.when(F.col("saving") > 0, F.col("saving")).otherwise(F.lit(0.0))).alias("positive")))
-    ranked = rows.withColumn("rank", F.rank().over(Window.partitionBy(*ACCOUNT).orderBy(F.col("saving").desc()))
-                             .cast("int"))
+    ranked = dense_rank_desc(rows, ACCOUNT, "saving")
     return (ranked.join(positive, ACCOUNT, "left")
             .select("account_id", "region", "index_name", "metric_name", "saving", "rank",
                     F.try_divide(F.col("saving"), F.when(F.col("positive") != 0, F.col("positive"))).alias("share")))
