@@ -199,6 +199,10 @@ def hourly_costs(spark: SparkSession, folder: str) -> DataFrame:
     return _hourly(_exports(spark, folder))
 
 
+def actual_capacity_changes(spark: SparkSession, folder: str) -> DataFrame:
+    return fleet.actual_capacity_changes(costs.hourly_provisioned(_metrics(spark, folder)))
+
+
 def hourly_utilization(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.hourly_utilization(_metrics(spark, folder))
 

@@ -351,3 +351,24 @@ def approx_active_resources(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
     consumed = consumed_rows(metrics)
     return (consumed.groupBy(*ACCOUNT, utc_day("timestamp").alias("day"))
             .agg(F.approx_count_distinct("name", rsd).alias("active")))
+
+
+def actual_capacity_changes(provisioned_hours: DataFrame) -> DataFrame:
+    """How often the provisioned capacity actually changed, per resource, direction and UTC day.
+
+    From hourly mean provisioned capacity in time order: an increase (decrease) is an hour above
+    (below) the previous hour; an hour whose mean is not a whole number changed inside the hour.
+    Set next to ``scaling_events`` it shows how the real autoscaling behaved against the simulated.
+    """
+    order = Window.partitionBy(*SERIES).orderBy("timestamp")
+    prev = F.lag("provisioned_unit").over(order)
+    unit = F.col("provisioned_unit")
+    hours = provisioned_hours.select(*SERIES, "timestamp", unit,
+                                     (unit > prev).alias("up"), (unit < prev).alias("down"),
+                                     (unit != F.floor(unit)).alias("inside"))
+    return (hours.groupBy(*SERIES, utc_day("timestamp").alias("day"))
+            .agg(F.count("*").alias("hours"),
+                 F.count(F.when(F.col("up"), 1)).alias("increases"),
+                 F.count(F.when(F.col("down"), 1)).alias("decreases"),
+                 F.count(F.when(F.col("inside"), 1)).alias("changed_within_hour"),
+                 F.max(unit).alias("max_provisioned")))

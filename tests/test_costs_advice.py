@@ -83,3 +83,14 @@ def test_recommendation_rules(spark, e, c, o, current, recommended, savings, cur
     assert out.status == ("Optimized" if current == recommended else "Not Optimized")
     assert out.savings_pct == (pytest.approx(savings) if savings is not None else None)
     assert (out.current_cost, out.recommended_cost) == pytest.approx((current_cost, recommended_cost))
+
+
+def test_actual_capacity_changes(spark):
+    from billwise.operators.costs import hourly_provisioned
+    from billwise.operators.fleet import actual_capacity_changes
+
+    rows = metric_rows("t", PROVISIONED_READ, [10, 10, 12.5, 20, 5], step=timedelta(hours=1))
+    out = actual_capacity_changes(hourly_provisioned(metrics_frame(spark, rows))).collect()
+    assert len(out) == 1
+    r = out[0]
+    assert (r.hours, r.increases, r.decreases, r.changed_within_hour, r.max_provisioned) == (5, 2, 1, 1, 20.0)
