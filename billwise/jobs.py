@@ -32,7 +32,7 @@ def _catalog(ex: Exports, config: AdvisorConfig = DEFAULT) -> DataFrame:
 
 def _hourly(ex: Exports, config: AdvisorConfig = DEFAULT) -> DataFrame:
     metrics = samples.clean_metrics(ex.metric_responses, ex.metric_listing, config)
-    return costs.hourly_costs(metrics, capacity.estimate_capacity(metrics, config), config)
+    return costs.hourly_costs_single_pass(metrics, config)
 
 
 # Catalog -------------------------------------------------------------------------------------

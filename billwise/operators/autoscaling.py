@@ -143,3 +143,23 @@ def hourly_sweep_frame(pdf: pd.DataFrame, settings: Sequence[tuple[float, float,
                         "units": np.concatenate(unit_col)})
     out["account_id"], out["region"], out["name"] = key["account_id"], key["region"], key["name"]
     return out[HOURLY_COLUMNS]
+
+
+PASSTHROUGH_COLUMNS = ["prov_metric", "prov_timestamp", "prov_unit"]
+
+
+def simulate_with_passthrough(pdf: pd.DataFrame, setting: tuple[float, float, float, float]) -> pd.DataFrame:
+    """``simulate_frame`` for the paired rows of one resource; provisioned rows (those with a
+    ``prov_metric``) are passed through unchanged so they leave the task with the estimates."""
+    is_prov = pdf["prov_metric"].notna()
+    pairs = pdf[~is_prov]
+    if len(pairs):
+        est = simulate_frame(pairs, [setting])
+    else:
+        est = pd.DataFrame(columns=OUTPUT_COLUMNS)
+    prov = pdf.loc[is_prov, ["account_id", "region", "name"] + PASSTHROUGH_COLUMNS]
+    out = pd.concat([est, prov], ignore_index=True)
+    for c in PASSTHROUGH_COLUMNS:
+        if c not in out:
+            out[c] = None
+    return out[OUTPUT_COLUMNS + PASSTHROUGH_COLUMNS]

@@ -31,7 +31,7 @@ from billwise.config import AdvisorConfig, CONSUMED_METRICS, CONSUMED_READ, CONS
 from billwise.functions import floor_to_day, floor_to_hour, is_consumed
 from billwise.operators import autoscaling
 from billwise.operators.autoscaling import simulate
-from billwise.operators.samples import RESOURCE, SERIES, consumed_rows, provisioned_rows
+from billwise.operators.samples import FAMILY, RESOURCE, SERIES, consumed_rows, provisioned_rows
 
 # Workers need not have this package installed: the recurrence travels with the function.
 cloudpickle.register_pickle_by_value(autoscaling)
@@ -188,6 +188,62 @@ def sweep_hourly_estimates(metrics: DataFrame, utilizations: Sequence[float],
                          F.col("est_mean").alias("est_provisioned_unit"), F.col("units").alias("ondemand_unit"))
 
 
+_PASSTHROUGH_OUT = _SWEEP_OUT + ", prov_metric string, prov_timestamp timestamp, prov_unit double"
+
+
+def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """One long stream of estimate rows and provisioned rows for hourly pricing.
+
+    Consumed and provisioned rows go through one chain after the resource exchange: numbering and
+    trailing windows per series, one aggregate that pairs consumed steps and keeps each
+    provisioned row as its own group, and the simulation task, which passes provisioned rows
+    through.  So the samples are exploded, de-duplicated and rolled up once for both families.
+
+    Columns: account_id, region, name, metric_name, timestamp, consumed (consumed units of an
+    estimate row), estunit, provisioned (units of a provisioned row).
+    """
+    family = F.col(FAMILY) if FAMILY in metrics.columns else is_consumed("metric_name")
+    in_order = Window.partitionBy(*SERIES).orderBy("timestamp")
+    rows = metrics.select(*RESOURCE, "metric_name", "timestamp", "unit", family.alias("is_consumed"))
+    rows = rows.select("*", (F.row_number().over(in_order) - 1).cast("long").alias("step"),
+                       (F.col("unit") / F.lit(60.0)).alias("unitps"))
+    rows = rows.select("*",
+                       F.min("unitps").over(in_order.rowsBetween(-2, -1)).alias("min2"),
+                       F.max("unitps").over(in_order.rowsBetween(-2, -1)).alias("max2"),
+                       F.max("unitps").over(in_order.rowsBetween(-15, -1)).alias("max15"))
+    prov = ~F.col("is_consumed")
+    own_group = F.when(F.col("is_consumed"), F.lit("")).otherwise(F.col("metric_name"))
+    grouped = (rows.groupBy(*RESOURCE, "step", own_group.alias("group"))
+               .agg(*_side("read", CONSUMED_READ, _PAIR_FIELDS), *_side("write", CONSUMED_WRITE, _PAIR_FIELDS),
+                    F.max(F.when(prov, F.col("metric_name"))).alias("prov_metric"),
+                    F.max(F.when(prov, F.col("timestamp"))).alias("prov_timestamp"),
+                    F.max(F.when(prov, F.col("unit"))).alias("prov_unit")))
+    kept = grouped.where((F.col("read_timestamp").isNotNull() & F.col("write_timestamp").isNotNull())
+                         | F.col("prov_metric").isNotNull())
+    ts = F.col("read_timestamp")
+    inputs = kept.select(*RESOURCE, "step", F.coalesce(floor_to_day(ts) == ts, F.lit(False)).alias("midnight"),
+                         *[f"{side}_{c}" for side in ("read", "write") for c in _PAIR_FIELDS],
+                         "prov_metric", "prov_timestamp", "prov_unit")
+    setting = (float(config.read_utilization), float(config.write_utilization),
+               float(config.read_min_capacity), float(config.write_min_capacity))
+
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        return autoscaling.simulate_with_passthrough(pdf, setting)
+
+    out = inputs.groupBy(*RESOURCE).applyInPandas(run, _PASSTHROUGH_OUT)
+    fields = ["metric_name", "timestamp", "consumed", "estunit", "provisioned"]
+
+    def struct(*cols):
+        return F.struct(*[c.alias(f) for c, f in zip(cols, fields)])
+
+    none = F.lit(None).cast("double")
+    sides = [struct(F.lit(m), F.col(f"{side}_timestamp"), F.col(f"{side}_unit"), F.col(f"{side}_estunit"), none)
+             for side, m in (("read", CONSUMED_READ), ("write", CONSUMED_WRITE))]
+    passed = struct(F.col("prov_metric"), F.col("prov_timestamp"), none, none, F.col("prov_unit"))
+    expanded = F.when(F.col("prov_metric").isNull(), F.array(*sides)).otherwise(F.array(passed))
+    return out.select(*RESOURCE, F.inline(expanded))
+
+
 def recent_decrease(estimates: DataFrame) -> DataFrame:
     """Per step, whether capacity fell between neighbours in the previous 15 or 60 steps."""
     order = Window.partitionBy(*SERIES).orderBy("timestamp")

@@ -52,7 +52,24 @@ def hourly_costs(metrics: DataFrame, estimates: DataFrame, config: AdvisorConfig
             .select("account_id", "region", "name", "metric_name", floor_to_hour("timestamp").alias("timestamp"),
                     F.lit(None).cast("double").alias("consumed"), F.lit(None).cast("double").alias("estunit"),
                     F.col("unit").alias("provisioned")))
-    hours = (by_resource(est.unionByName(prov))
+    return price_hours(est.unionByName(prov), config)
+
+
+def hourly_costs_single_pass(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """``hourly_costs`` with the estimate computed inside the same chain as the provisioned hours
+    (see ``capacity.estimates_with_provisioned``), so the samples are processed once."""
+    from billwise.operators.capacity import estimates_with_provisioned
+
+    rows = estimates_with_provisioned(metrics, config)
+    return price_hours(rows.select("account_id", "region", "name",
+                                   consumed_to_provisioned("metric_name").alias("metric_name"),
+                                   floor_to_hour("timestamp").alias("timestamp"),
+                                   "consumed", "estunit", "provisioned"), config)
+
+
+def price_hours(rows: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """Hourly units and costs from estimate rows (consumed, estunit) and provisioned rows."""
+    hours = (by_resource(rows)
              .groupBy(*_HOUR_KEY)
              .agg(F.sum("consumed").alias("ondemand_unit"),
                   F.avg("estunit").alias("est_provisioned_unit"),

@@ -94,3 +94,22 @@ def test_actual_capacity_changes(spark):
     assert len(out) == 1
     r = out[0]
     assert (r.hours, r.increases, r.decreases, r.changed_within_hour, r.max_provisioned) == (5, 2, 1, 1, 20.0)
+
+
+@pytest.mark.parametrize("fleet_name", ["sf0.001", "sf0.01"])
+def test_single_pass_hourly_costs_equal_two_pass(spark, data_dir, fleet_name):
+    import os
+    from collections import Counter
+
+    from billwise import jobs
+    from billwise.operators.costs import hourly_costs_single_pass
+
+    metrics = jobs._metrics(spark, os.path.join(data_dir, fleet_name))
+    config = AdvisorConfig()
+    two = hourly_costs(metrics, estimate_capacity(metrics, config), config).collect()
+    one = hourly_costs_single_pass(metrics, config).collect()
+
+    def bag(rows):
+        return Counter(tuple(round(v, 12) if isinstance(v, float) else v for v in r) for r in rows)
+
+    assert len(one) == len(two) and bag(one) == bag(two)

@@ -48,5 +48,4 @@ def test_summary_scans_responses_once(spark, folder):
     text = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "simple")
     final = text.split("== Initial Plan ==")[0]
     assert final.count("FlatMapGroupsInPandas") == 1
-    reused = "ReusedExchange" in final
-    assert reused or final.count("MetricDataResults") <= 2
+    assert len(re.findall(r"FileScan parquet [^\n]*metric_responses", final)) == 1
