@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from billwise.llm.columns import unused
-from billwise.session import shared_dir
+from billwise.llm.stored import stored
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -153,15 +153,16 @@ def _digests(texts: DataFrame, window: int, group: int) -> DataFrame:
 
 def _repeats(texts: DataFrame, window: int, group: int, crowd: int) -> DataFrame:
     """``doc_id, first, until``: windows, as ranges, that also start in a smaller document."""
-    pieces = _run_table(texts, window, group).checkpoint()
-    owners = pieces.groupBy("key", "run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")).checkpoint()
+    pieces = stored(_run_table(texts, window, group), "runs")
+    owners = stored(pieces.groupBy("key", "run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "owners")
     whole = (pieces.join(owners.where("owner < last").drop("last"), ["key", "run"]).where("owner < doc_id")
              .select("doc_id", "first", "until"))
 
     mixed = (owners.groupBy("key").agg(F.count("*").alias("runs"), F.min("owner").alias("low"), F.max("owner").alias("high"))
              .where("low < high").select("key", "runs"))
     asked = (owners.join(mixed, "key").groupBy(F.col("owner").alias("doc_id"), (F.col("runs") > crowd).alias("crowded"))
-             .agg(F.collect_set("key").alias("keys")).checkpoint())
+             .agg(F.collect_set("key").alias("keys")))
+    asked = stored(asked, "asked")
 
     def with_words(crowded: bool) -> DataFrame:
         return texts.join(asked.where(F.col("crowded") == crowded).select("doc_id", "keys"), "doc_id").select("doc_id", "text", "keys")
@@ -197,7 +198,6 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     nothing, null texts and documents without an id come back unchanged.  ``crowd`` is the number of
     different runs of one minimiser from which windows are compared by digests.
     """
-    shared_dir(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     ranges = (_repeats(texts, window, group, crowd).groupBy("doc_id")
               .agg(F.collect_list("first").alias("first"), F.collect_list("until").alias("until")))
