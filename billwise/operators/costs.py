@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from billwise.config import AdvisorConfig, PROVISIONED_METRICS
 from billwise.functions import base_table_name, consumed_to_provisioned, floor_to_hour, hour_price, is_consumed, request_price
-from billwise.operators.samples import SERIES, by_resource, consumed_rows, provisioned_rows
+from billwise.operators.samples import SERIES, consumed_rows, provisioned_rows
 
 _HOUR_KEY = SERIES + ["timestamp"]
 
@@ -38,9 +38,8 @@ def hourly_costs(metrics: DataFrame, estimates: DataFrame, config: AdvisorConfig
     """Per resource, direction and hour with estimates: simulated, actual and on-demand cost.
 
     Estimated hours and actual provisioned hours are combined by a union and one aggregate on the
-    hour key rather than a join.  The union is hash-partitioned by resource, so this aggregate and
-    the per-resource totals after it share one exchange.  An hour counts only if it has
-    estimate rows.
+    hour key rather than a join.  Each task sums its minutes to hours before they are shuffled.  An
+    hour counts only if it has estimate rows.
     """
     est = estimates.select(
         "account_id", "region", "name",
@@ -69,8 +68,7 @@ def hourly_costs_single_pass(metrics: DataFrame, config: AdvisorConfig) -> DataF
 
 def price_hours(rows: DataFrame, config: AdvisorConfig) -> DataFrame:
     """Hourly units and costs from estimate rows (consumed, estunit) and provisioned rows."""
-    hours = (by_resource(rows)
-             .groupBy(*_HOUR_KEY)
+    hours = (rows.groupBy(*_HOUR_KEY)
              .agg(F.sum("consumed").alias("ondemand_unit"),
                   F.avg("estunit").alias("est_provisioned_unit"),
                   F.avg("provisioned").alias("provisioned_unit"),

@@ -16,6 +16,7 @@ from billwise.config import (
 from billwise.functions import base_table_name, consumed_to_provisioned, direction_of, is_consumed, utc_day
 from billwise.operators.catalog import latest_descriptors
 from billwise.operators.samples import RESOURCE, SERIES, in_window, consumed_rows, provisioned_rows
+from billwise.session import shared_dir
 
 ACCOUNT = ["account_id", "region"]
 
@@ -63,41 +64,41 @@ def _order_bucket(x: F.Column) -> tuple[F.Column, F.Column]:
     return klass, F.when(klass > 0, step).when(klass < 0, -step).otherwise(F.lit(0)).cast("long")
 
 
-def dense_rank_desc(rows: DataFrame, group: list[str], value: str) -> DataFrame:
+def rank_desc(rows: DataFrame, group: list[str], value: str) -> DataFrame:
     """Add ``rank``: 1 + the number of rows of the same group with a larger ``value``.
 
-    Written without a window over the whole group, so one huge group (a hot account) is never
-    sorted in a single task: equal values collapse in a partially aggregated count, distinct
-    values are bucketed by an order-preserving key, and the rank is the count above the bucket
-    (a window over at most a constant number of buckets per group) plus the count above the value
-    inside its bucket (a window over one bucket).
+    No window spans a whole group, so one huge group (a hot account) is never sorted in a single
+    task.  Values fall into buckets by an order-preserving key of two integers; the rank is the
+    number of rows in higher buckets, joined by those integers, plus the rank inside the bucket.
+    Zeros, of which a group can have very many, are a bucket of their own and all rank alike, so
+    they need no window.  ``rows`` is read twice and must give the same values each time.
     """
     klass, step = _order_bucket(F.col(value))
-    distinct = (rows.groupBy(*group, value).agg(F.count("*").alias("n"))
-                .withColumn("klass", klass).withColumn("step", step))
-    buckets = distinct.groupBy(*group, "klass", "step").agg(F.sum("n").alias("bn"))
-    above_bucket = F.sum("bn").over(Window.partitionBy(*group)
-                                    .orderBy(F.col("klass").desc(), F.col("step").desc())
-                                    .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = buckets.select(*group, "klass", "step", F.coalesce(above_bucket, F.lit(0)).alias("offset"))
-    above_value = F.sum("n").over(Window.partitionBy(*group, "klass", "step")
-                                  .orderBy(F.col(value).desc())
-                                  .rowsBetween(Window.unboundedPreceding, -1))
-    ranked = (distinct.withColumn("inside", F.coalesce(above_value, F.lit(0)))
-              .join(offsets, [*group, "klass", "step"])
-              .select(*group, value, (F.lit(1) + F.col("offset") + F.col("inside")).cast("int").alias("rank")))
-    return rows.join(ranked, [*group, value])
+    keyed = rows.withColumn("klass", klass).withColumn("step", step)
+    buckets = keyed.groupBy(*group, "klass", "step").agg(F.count("*").alias("n"))
+    higher = F.sum("n").over(Window.partitionBy(*group).orderBy(F.desc("klass"), F.desc("step"))
+                             .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = buckets.select(*group, "klass", "step", F.coalesce(higher, F.lit(0)).alias("higher"))
+    placed = keyed.join(offsets, [*group, "klass", "step"])
+    inside = F.rank().over(Window.partitionBy(*group, "klass", "step").orderBy(F.desc(value)))
+    ranked = (placed.where("klass != 0").withColumn("inside", inside)
+              .unionByName(placed.where("klass = 0").withColumn("inside", F.lit(1))))
+    return ranked.select(*rows.columns, (F.col("higher") + F.col("inside")).cast("int").alias("rank"))
 
 
 def savings_rank_within_account(summary: DataFrame) -> DataFrame:
     """Sports rank of each resource-direction's saving within its account and region, and its
-    share of the account's positive savings."""
+    share of the account's positive savings.
+
+    The savings are computed once and checkpointed: sums of doubles can differ in the last bit when
+    they are computed again, and a row must not change its bucket between two reads.
+    """
+    shared_dir(summary.sparkSession)
     rows = (summary.where(F.col("current_cost").isNotNull() & F.col("recommended_cost").isNotNull())
-            .select("account_id", "region", "index_name", "metric_name", _saving().alias("saving")))
+            .select("account_id", "region", "index_name", "metric_name", _saving().alias("saving"))).checkpoint()
     positive = (rows.groupBy(*ACCOUNT)
                 .agg(F.sum(F.when(F.col("saving") > 0, F.col("saving")).otherwise(F.lit(0.0))).alias("positive")))
-    ranked = dense_rank_desc(rows, ACCOUNT, "saving")
-    return (ranked.join(positive, ACCOUNT, "left")
+    return (rank_desc(rows, ACCOUNT, "saving").join(positive, ACCOUNT, "left")
             .select("account_id", "region", "index_name", "metric_name", "saving", "rank",
                     F.try_divide(F.col("saving"), F.when(F.col("positive") != 0, F.col("positive"))).alias("share")))
 
@@ -346,22 +347,27 @@ def approx_rate_percentiles(rates: DataFrame, accuracy: int = 10_000) -> DataFra
                       F.col("q")[2].alias("p99"))
 
 
-def approx_active_resources(metrics: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct resources with consumption per account, region and UTC day (HyperLogLog)."""
-    consumed = consumed_rows(metrics)
-    return (consumed.groupBy(*ACCOUNT, utc_day("timestamp").alias("day"))
-            .agg(F.approx_count_distinct("name", rsd).alias("active")))
+def approx_active_resources(metrics: DataFrame) -> DataFrame:
+    """Distinct resources with consumption per account, region and UTC day.
+
+    Exact, at little cost: the metrics are partitioned by resource, so each resource and day becomes
+    one row before anything is shuffled, and those rows are counted in part before the shuffle too.
+    """
+    days = consumed_rows(metrics).select(*RESOURCE, utc_day("timestamp").alias("day")).distinct()
+    return days.groupBy(*ACCOUNT, "day").agg(F.count("*").alias("active"))
 
 
 def actual_capacity_changes(provisioned_hours: DataFrame) -> DataFrame:
     """How often the provisioned capacity actually changed, per resource, direction and UTC day.
 
-    From hourly mean provisioned capacity in time order: an increase (decrease) is an hour above
-    (below) the previous hour; an hour whose mean is not a whole number changed inside the hour.
+    From hourly mean provisioned capacity: an increase (decrease) is an hour above (below) the hour
+    right before it; after a gap there is nothing to compare.  ``fractional_hours`` counts hours whose
+    mean is not a whole number, which must have changed inside the hour.
     Set next to ``scaling_events`` it shows how the real autoscaling behaved against the simulated.
     """
     order = Window.partitionBy(*SERIES).orderBy("timestamp")
-    prev = F.lag("provisioned_unit").over(order)
+    adjacent = F.lag("timestamp").over(order) == F.col("timestamp") - F.expr("INTERVAL 1 HOUR")
+    prev = F.when(adjacent, F.lag("provisioned_unit").over(order))
     unit = F.col("provisioned_unit")
     hours = provisioned_hours.select(*SERIES, "timestamp", unit,
                                      (unit > prev).alias("up"), (unit < prev).alias("down"),
@@ -370,5 +376,5 @@ def actual_capacity_changes(provisioned_hours: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("hours"),
                  F.count(F.when(F.col("up"), 1)).alias("increases"),
                  F.count(F.when(F.col("down"), 1)).alias("decreases"),
-                 F.count(F.when(F.col("inside"), 1)).alias("changed_within_hour"),
+                 F.count(F.when(F.col("inside"), 1)).alias("fractional_hours"),
                  F.max(unit).alias("max_provisioned")))

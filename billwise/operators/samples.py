@@ -176,16 +176,20 @@ def provisioned_rows(metrics: DataFrame) -> DataFrame:
     return metrics.where(F.col("metric_name").isin(*PROVISIONED_METRICS))
 
 
-def _keep_result(result: Column) -> Column:
+def _keep_result(result: Column, config: AdvisorConfig | None) -> Column:
+    """Whether a result is admitted and, given a config, has a timestamp in its window."""
     label = result["Label"]
-    return ((label.isin(*CONSUMED_METRICS) & F.col("admit_consumed"))
+    recent = F.lit(True) if config is None else F.coalesce(F.exists(
+        result["Timestamps"], lambda t: (t >= timestamp_lit(config.window_start)) & (t < timestamp_lit(config.window_end))), F.lit(False))
+    return recent & ((label.isin(*CONSUMED_METRICS) & F.col("admit_consumed"))
             | (label.isin(*PROVISIONED_METRICS) & F.col("admit_provisioned")))
 
 
 def clean_samples(responses: DataFrame, listing: DataFrame, config: AdvisorConfig | None = None) -> DataFrame:
     """Admitted, de-duplicated samples partitioned by resource; windowed when a config is given.
 
-    Unadmitted results are dropped from each response first, and the responses (compact parallel
+    Unadmitted results and those without a sample in the window are dropped from each response first,
+    so that older exports cost a scan but no shuffle, and the responses (compact parallel
     arrays) are what is shuffled by resource; they are exploded into sample rows after the
     exchange, so the shuffle moves far fewer bytes than exploded rows would and the explode runs
     in every partition.
@@ -194,7 +198,7 @@ def clean_samples(responses: DataFrame, listing: DataFrame, config: AdvisorConfi
     kept = (named_responses(responses)
             .join(resource_admission(listing, table), RESOURCE, "inner")
             .select("response_id", *RESOURCE, "collected_at",
-                    F.filter("MetricDataResults", _keep_result).alias("MetricDataResults"))
+                    F.filter("MetricDataResults", lambda r: _keep_result(r, config)).alias("MetricDataResults"))
             .where(F.size("MetricDataResults") > 0))
     samples = explode_samples(by_resource(kept))
     if config is not None:

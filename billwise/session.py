@@ -36,6 +36,6 @@ def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
     """
     base = f"{shared_dir(spark)}/{job}"
     path = f"{base}/{uuid.uuid4().hex}" if fresh else base
-    if "://" not in path:
+    if ":/" not in path:
         os.makedirs(path, exist_ok=True)
     return path

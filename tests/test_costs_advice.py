@@ -93,7 +93,7 @@ def test_actual_capacity_changes(spark):
     out = actual_capacity_changes(hourly_provisioned(metrics_frame(spark, rows))).collect()
     assert len(out) == 1
     r = out[0]
-    assert (r.hours, r.increases, r.decreases, r.changed_within_hour, r.max_provisioned) == (5, 2, 1, 1, 20.0)
+    assert (r.hours, r.increases, r.decreases, r.fractional_hours, r.max_provisioned) == (5, 2, 1, 1, 20.0)
 
 
 @pytest.mark.parametrize("fleet_name", ["sf0.001", "sf0.01"])
