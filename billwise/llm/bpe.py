@@ -19,6 +19,7 @@ import gc
 import hashlib
 import sys
 import types
+from array import array
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -43,6 +44,11 @@ def read_ranks(path: str) -> bytes:
         return lines.read()
 
 
+def tokens(ranks: bytes) -> dict[int, bytes]:
+    """The bytes of each token by its rank."""
+    return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks.splitlines())}
+
+
 class Transducer:
     """Encodes pieces of bytes by the ranks of a vocabulary that holds every single byte.
 
@@ -50,9 +56,8 @@ class Transducer:
     """
 
     def __init__(self, ranks: bytes, most: int = 150_000):
-        pairs = [line.split() for line in ranks.splitlines() if line.strip()]
-        self.rank = {base64.b64decode(token): int(rank) for token, rank in pairs}
-        self.token = {rank: token for token, rank in self.rank.items()}
+        self.token = tokens(ranks)
+        self.rank = {token: rank for rank, token in self.token.items()}
         self.open = {token[:i] for token in self.rank for i in range(1, len(token))}
         self.most = most
         self.left: dict[int, list] = {}
@@ -64,7 +69,7 @@ class Transducer:
         self.fits.clear()
         self.number = {(((START,), b""),): 0}
         self.states = [(((START,), b""),)]
-        self.moves: list[dict[int, tuple[int, tuple[int, ...]]]] = [{}]
+        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes the token: what lower-ranked merges leave of it."""
@@ -126,8 +131,7 @@ class Transducer:
         if after is None:
             after = self.number[key] = len(self.states)
             self.states.append(key)
-            self.moves.append({})
-        self.moves[state][byte] = made = after, whole[1:sure]
+        self.moves[state << 8 | byte] = made = after, whole[1:sure]
         return made
 
     def encode(self, piece: bytes) -> list[int]:
@@ -135,8 +139,7 @@ class Transducer:
             self._forget()
         state, out, moves = 0, [], self.moves
         for byte in piece:
-            move = moves[state].get(byte)
-            state, sure = move if move else self._step(state, byte)
+            state, sure = moves.get(state << 8 | byte) or self._step(state, byte)
             if sure:
                 out += sure
         out += self.states[state][-1][0][1:]
@@ -144,15 +147,15 @@ class Transducer:
 
 
 class _Pieces(dict):
-    """Encoded pieces as little-endian 32-bit ids, ``most`` at a time."""
+    """Encoded pieces as 32-bit ids, ``most`` at a time."""
 
-    def __init__(self, coder: Transducer, most: int = 600_000):
+    def __init__(self, coder: Transducer, most: int = 300_000):
         self.coder, self.most = coder, most
 
     def __missing__(self, piece: str) -> bytes:
         if len(self) > self.most:
             self.clear()
-        known = self[piece] = np.array(self.coder.encode(piece.encode()), "<i4").tobytes()
+        known = self[piece] = array("i", self.coder.encode(piece.encode())).tobytes()
         return known
 
 
@@ -170,7 +173,7 @@ def kept_pieces(ranks: bytes) -> _Pieces:
 
 
 def encoder(ranks: bytes, split: str = SPLIT):
-    """A function from a text to its token ids, as little-endian 32-bit numbers."""
+    """A function from a text to its token ids, as 32-bit numbers."""
     pieces, cut = kept_pieces(ranks), regex.compile(split)
     return lambda text: b"".join(map(pieces.__getitem__, cut.findall(text)))
 
@@ -186,9 +189,39 @@ def stream_decode(chunks: Iterable[bytes]) -> Iterator[str]:
     yield machine.decode(b"", True)
 
 
+def in_parts(make, column: pa.Array, rows: int = 500) -> pa.Array:
+    """``make`` of a column, some rows at a time: Python objects take far more memory than Arrow."""
+    return pa.concat_arrays([make(column[i:i + rows]) for i in range(0, max(1, len(column)), rows)])
+
+
 def lists_of_ids(encoded: list[bytes]) -> pa.ListArray:
     ends = np.cumsum([0] + [len(x) // 4 for x in encoded])
-    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(encoded), "i4")))
+
+
+def _coder(ranks: bytes, split: str):
+    """A function from an Arrow column of texts to one of id lists."""
+    code = encoder(ranks, split)
+    return lambda texts: in_parts(lambda part: lists_of_ids([code(t or "") for t in part.to_pylist()]), texts)
+
+
+def _decoder(token: dict[int, bytes], chunk: int):
+    """A function from an Arrow column of id lists to one of texts."""
+    def texts(lists: pa.Array) -> pa.Array:
+        flat, ends = lists.values.to_numpy(), lists.offsets.to_pylist()
+        return pa.array(["".join(stream_decode(b"".join(map(token.__getitem__, flat[i:min(i + chunk, b)].tolist())) for i in range(a, b, chunk)))
+                         for a, b in zip(ends, ends[1:])], pa.string())
+
+    return lambda lists: in_parts(texts, lists)
+
+
+def _without_gc(make, batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The collector would search the transducer's tables again and again; they hold no cycles."""
+    gc.disable()
+    try:
+        yield from map(make, batches)
+    finally:
+        gc.enable()
 
 
 def encode(spark: SparkSession, text: Column, ranks_path: str, split: str = SPLIT) -> Column:
@@ -199,13 +232,7 @@ def encode(spark: SparkSession, text: Column, ranks_path: str, split: str = SPLI
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        code = encoder(ranks.value, split)
-        gc.disable()  # it would search the transducer's tables again and again; they hold no cycles
-        try:
-            for texts in batches:
-                yield lists_of_ids([code(t or "") for t in texts.to_pylist()])
-        finally:
-            gc.enable()
+        yield from _without_gc(_coder(ranks.value, split), batches)
 
     return F.arrow_udf(run, "array<int>")(text)
 
@@ -218,9 +245,25 @@ def decode(spark: SparkSession, ids: Column, ranks_path: str, chunk: int = 1 <<
     ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        token = kept_pieces(ranks.value).coder.token
-        for lists in batches:
-            yield pa.array(["".join(stream_decode(b"".join(map(token.__getitem__, x[i:i + chunk])) for i in range(0, len(x), chunk)))
-                            for x in (y or [] for y in lists.to_pylist())], pa.string())
+        yield from map(_decoder(tokens(ranks.value), chunk), batches)
 
     return F.arrow_udf(run, "string")(ids)
+
+
+def round_trip(spark: SparkSession, text: Column, ranks_path: str, split: str = SPLIT, chunk: int = 1 << 16) -> Column:
+    """A struct of the token ids of a text and the text that these ids decode to (``ids, text``).
+
+    The same as ``encode`` and then ``decode``, in one Python process a task instead of two.
+    """
+    ranks = spark.sparkContext.broadcast(read_ranks(ranks_path))
+
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        code, back = _coder(ranks.value, split), _decoder(kept_pieces(ranks.value).coder.token, chunk)
+
+        def both(texts: pa.Array) -> pa.Array:
+            ids = code(texts)
+            return pa.StructArray.from_arrays([ids, back(ids)], ["ids", "text"])
+
+        yield from _without_gc(both, batches)
+
+    return F.arrow_udf(run, "ids array<int>, text string").asNondeterministic()(text)

@@ -37,11 +37,10 @@ def training_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Token ids of every text, and what they decode to."""
     docs = table(spark, folder, "documents")
-    coded = docs.select("doc_id", bpe.encode(spark, F.col("text"), ranks_path()).alias("ids"))
-    decoded = coded.withColumn("back", bpe.decode(spark, F.col("ids"), ranks_path()))
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
-                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-                          F.sha2("back", 256).alias("decoded_sha256"))
+    coded = docs.select("doc_id", bpe.round_trip(spark, F.col("text"), ranks_path()).alias("coded"))
+    return coded.select("doc_id", F.size("coded.ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+                        F.sha2("coded.text", 256).alias("decoded_sha256"))
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -30,7 +30,7 @@ def test_ids_match_the_library(name):
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=Transducer(ranks).rank, special_tokens={})
     code = encoder(ranks)
     for text in texts(1, 4000) + ["a" * 3000, " " * 2000 + "x", "ab" * 2000, "🤷" * 500]:
-        assert np.frombuffer(code(text), "<i4").tolist() == library.encode_ordinary(text), text[:50]
+        assert np.frombuffer(code(text), "i4").tolist() == library.encode_ordinary(text), text[:50]
 
 
 def test_forgetting_states_changes_nothing(vocabulary):
