@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import date, datetime, time, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -37,6 +37,12 @@ def utc_day(col: Column | str) -> Column:
     return F.date_from_unix_date(((us - F.pmod(us, F.lit(DAY_US))) / F.lit(DAY_US)).cast("int"))
 
 
+def on_day(column: str, day: date) -> Column:
+    """Whether a timestamp lies on a UTC day, as a range that a file scan can prune by."""
+    start = datetime.combine(day, time(), timezone.utc)
+    return (F.col(column) >= timestamp_lit(start)) & (F.col(column) < timestamp_lit(start + timedelta(days=1)))
+
+
 def timestamp_lit(ts: datetime) -> Column:
     """A timestamp literal built from epoch microseconds, so no zone conversion applies."""
     return F.timestamp_micros(F.lit(micros(ts)))

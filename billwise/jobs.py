@@ -4,12 +4,21 @@ returns its result as a DataFrame, using the default run parameters (window endi
 
 from __future__ import annotations
 
+from dataclasses import replace
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.config import AdvisorConfig
-from billwise.operators import advice, capacity, catalog, costs, fleet, health, samples, traffic
+from billwise.operators import advice, capacity, catalog, costs, fleet, health, planning, samples, traffic
+from billwise.plans import report
 from billwise.plans.advisor import run_advisor
-from billwise.sources import Exports, load_exports
+from billwise.plans.incremental import replay_by_day
+from billwise.plans.sample_table import backfill_sample_table
+from billwise.session import job_dir, state_dir
+from billwise.sinks import read_csv, write_csv, write_parquet
+from billwise.sources import Exports, find_export, load_exports
+from billwise.streaming import ingest
 
 DEFAULT = AdvisorConfig()
 
@@ -56,7 +65,10 @@ def autoscaling_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def build_catalog(spark: SparkSession, folder: str) -> DataFrame:
-    return _catalog(_exports(spark, folder))
+    """The catalog, written as CSV and read back."""
+    found, out = _catalog(_exports(spark, folder)), f"{job_dir(spark, 'catalog')}/{report.CATALOG_FILE}"
+    write_csv(found, out)
+    return read_csv(spark, out, found.schema)
 
 
 def policy_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,7 +113,10 @@ def prepare_metrics(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_bad_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return health.quarantine_bad_responses(_exports(spark, folder).metric_responses)
+    """Bad results, written to a table of their own."""
+    bad, out = health.quarantine_bad_responses(_exports(spark, folder).metric_responses), f"{job_dir(spark, 'quarantine')}/bad_results"
+    write_parquet(bad, out)
+    return spark.read.schema(bad.schema).parquet(out)
 
 
 def collection_health(spark: SparkSession, folder: str) -> DataFrame:
@@ -330,63 +345,83 @@ def consumption_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.consumption_forecast(_metrics(spark, folder), DEFAULT)
 
 
-# Files, tables and streams -------------------------------------------------------------------
-# These jobs keep their outputs and state under the session's shared checkpoint folder, in a
-# fresh sub-folder per call.
+# Planning ------------------------------------------------------------------------------------
+
+def backtest_recommendation(spark: SparkSession, folder: str) -> DataFrame:
+    """The advice of the window's second-last week against what the last week cost."""
+    ex = _exports(spark, folder)
+    weeks = [replace(DEFAULT, lookback_days=7, window_end=DEFAULT.window_end - timedelta(days=d)) for d in (7, 0)]
+    first, second = (advice.resource_totals(_hourly(ex, week)) for week in weeks)
+    return planning.backtest_recommendation(first, second, _catalog(ex), DEFAULT)
+
+
+def tune_autoscaling_settings(spark: SparkSession, folder: str) -> DataFrame:
+    sweep = capacity.sweep_hourly_estimates(_metrics(spark, folder), SWEEP_UTILIZATIONS, SWEEP_MIN_CAPACITIES)
+    return planning.tune_autoscaling_settings(sweep, DEFAULT)
 
-def _responses_path(folder: str) -> str:
-    return f"{folder.rstrip('/')}/metric_responses.parquet"
 
+def validate_simulation(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.validate_simulation(_metrics(spark, folder), _catalog(_exports(spark, folder)), DEFAULT)
+
+
+def commitment_plan(spark: SparkSession, folder: str) -> DataFrame:
+    return planning.commitment_plan(costs.hourly_provisioned(_metrics(spark, folder)), DEFAULT)
+
+
+def unused_indexes(spark: SparkSession, folder: str) -> DataFrame:
+    resources = catalog.expand_resources(_exports(spark, folder).table_descriptors)
+    return planning.unused_indexes(resources, _metrics(spark, folder), DEFAULT)
+
+
+# Files, tables and streams -------------------------------------------------------------------
+# These jobs write under the session's shared checkpoint folder.  Reports go to a new folder for each
+# call; tables and streams keep one folder for each input, so that the next call resumes.
 
 def capacity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Whole advisor run written as CSV files; returns the written summary read back."""
-    from billwise.plans import report
-    from billwise.session import job_dir
-
     out = job_dir(spark, "capacity_report")
     report.capacity_report(_exports(spark, folder), DEFAULT, out)
     return report.read_summary(spark, out)
 
 
+def debug_report_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The report with its debug files; returns rows, resources and a total of each file as read back."""
+    ex, out = _exports(spark, folder), job_dir(spark, "debug_report")
+    report.capacity_report(ex, DEFAULT, out, debug=True)
+    return report.report_totals(ex, DEFAULT, out)
+
+
+def _stateful(run, spark: SparkSession, folder: str, *settings) -> DataFrame:
+    """A stream over the responses in ``folder``, resumed where its last call stopped."""
+    path, _ = find_export(spark, folder, "metric_responses")
+    work = state_dir(spark, run.__name__, path)
+    return run(spark, path, _exports(spark, folder).metric_listing, f"{work}/out", f"{work}/checkpoint", *settings)
+
+
 def merge_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the persistent sample table one collection day at a time."""
-    from billwise.plans.sample_table import backfill_sample_table
-    from billwise.session import job_dir
-
     ex = _exports(spark, folder)
-    return backfill_sample_table(spark, ex.metric_responses, ex.metric_listing, job_dir(spark, "sample_table"))
+    work = state_dir(spark, "sample_table", find_export(spark, folder, "metric_responses")[0])
+    return backfill_sample_table(spark, ex.metric_responses, ex.metric_listing, work)
 
 
 def stream_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
-    from billwise.session import job_dir
-    from billwise.streaming.ingest import stream_metric_samples as ingest
-
-    work = job_dir(spark, "stream_metric_samples")
-    return ingest(spark, _responses_path(folder), _exports(spark, folder).metric_listing,
-                  f"{work}/table", f"{work}/checkpoint")
+    return _stateful(ingest.stream_metric_samples, spark, folder)
 
 
 def streaming_hourly_ondemand_cost(spark: SparkSession, folder: str) -> DataFrame:
-    from billwise.session import job_dir
-    from billwise.streaming.ingest import streaming_hourly_ondemand_cost as run
-
-    work = job_dir(spark, "streaming_hourly_ondemand_cost")
-    return run(spark, _responses_path(folder), _exports(spark, folder).metric_listing,
-               f"{work}/out", f"{work}/checkpoint", DEFAULT)
+    return _stateful(ingest.streaming_hourly_ondemand_cost, spark, folder, DEFAULT)
 
 
 def streaming_capacity_alerts(spark: SparkSession, folder: str) -> DataFrame:
-    from billwise.session import job_dir
-    from billwise.streaming.ingest import streaming_capacity_alerts as run
+    return _stateful(ingest.streaming_capacity_alerts, spark, folder)
 
-    work = job_dir(spark, "streaming_capacity_alerts")
-    return run(spark, _responses_path(folder), _exports(spark, folder).metric_listing,
-               f"{work}/out", f"{work}/checkpoint")
+
+def streaming_traffic_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    return _stateful(ingest.streaming_traffic_sessions, spark, folder, DEFAULT)
 
 
 def incremental_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the exports day by day into the persistent advice table."""
-    from billwise.plans.incremental import replay_by_day
-    from billwise.session import job_dir
-
-    return replay_by_day(spark, _exports(spark, folder), job_dir(spark, "incremental_capacity_report"), DEFAULT)
+    work = state_dir(spark, "incremental_capacity_report", find_export(spark, folder, "metric_responses")[0])
+    return replay_by_day(spark, _exports(spark, folder), work, DEFAULT)

@@ -65,6 +65,14 @@ def current_mode(totals: DataFrame, catalog: DataFrame) -> DataFrame:
     return with_current_mode(totals, catalog).select(*TOTAL_KEY, "current_mode")
 
 
+def recommended_cost_expr(e: Column, c: Column, o: Column, current: Column, recommended: Column) -> Column:
+    """What the recommended mode costs: simulated, on-demand, or the present provisioned capacity."""
+    return (F.when(recommended == "Provisioned_Modify", e)
+            .when(recommended == "Ondemand", o)
+            .when(current == "Provisioned", c)
+            .otherwise(e))
+
+
 def savings_columns(e: Column, c: Column, o: Column, current: Column, recommended: Column) -> list[Column]:
     """status, savings_pct, current_cost and recommended_cost implied by the two modes."""
     status = F.when(current == recommended, F.lit("Optimized")).otherwise(F.lit("Not Optimized"))
@@ -72,10 +80,7 @@ def savings_columns(e: Column, c: Column, o: Column, current: Column, recommende
                .when((current == "Provisioned") & (recommended == "Ondemand"), F.try_divide(c - o, c))
                .when((current == "Ondemand") & (recommended == "Provisioned"), F.try_divide(o - e, o)))
     current_cost = F.when(current == "Provisioned", c).otherwise(o)
-    recommended_cost = (F.when(recommended == "Provisioned_Modify", e)
-                        .when(recommended == "Ondemand", o)
-                        .when(current == "Provisioned", c)
-                        .otherwise(e))
+    recommended_cost = recommended_cost_expr(e, c, o, current, recommended)
     return [status.alias("status"), savings.alias("savings_pct"),
             current_cost.alias("current_cost"), recommended_cost.alias("recommended_cost")]
 

@@ -103,7 +103,7 @@ def simulate_frame(pdf: pd.DataFrame, settings: Sequence[tuple[float, float, flo
     return pd.concat(frames, ignore_index=True)[OUTPUT_COLUMNS]
 
 
-HOURLY_COLUMNS = ["account_id", "region", "name", "setting", "side", "hour_us", "est_mean", "units"]
+HOURLY_COLUMNS = ["account_id", "region", "name", "setting", "side", "hour_us", "est_mean", "units", "steps", "steps_over"]
 
 
 def hourly_sweep_frame(pdf: pd.DataFrame, settings: Sequence[tuple[float, float, float, float]]) -> pd.DataFrame:
@@ -111,7 +111,8 @@ def hourly_sweep_frame(pdf: pd.DataFrame, settings: Sequence[tuple[float, float,
 
     Only the hourly means feed the sweep's costs, so reducing inside the task keeps the output at
     one row per setting, side and hour instead of one per step.  ``units`` is the hour's consumed
-    units of the paired steps, the same for every setting.
+    units of the paired steps, the same for every setting; ``steps_over`` counts those of its
+    ``steps`` whose rate exceeds the capacity.
     """
     pdf = pdf.sort_values("step", kind="stable")
     args = [pdf[c].to_numpy(dtype=float, na_value=np.nan).tolist() for c in PAIR_COLUMNS]
@@ -122,25 +123,30 @@ def hourly_sweep_frame(pdf: pd.DataFrame, settings: Sequence[tuple[float, float,
         return pd.DataFrame(columns=HOURLY_COLUMNS)
     # Rows are in step order, so each side's hours are sorted: hour runs are contiguous.
     runs, units = {}, {}
+    rates = {side: pdf[f"{side}_unitps"].to_numpy(dtype=float) for side in hours}
     for side, h in hours.items():
         order = np.argsort(h, kind="stable")
         starts = np.flatnonzero(np.r_[True, np.diff(h[order]) != 0])
         runs[side] = (order, starts, h[order][starts], np.diff(np.r_[starts, len(h)]))
         units[side] = np.add.reduceat(pdf[f"{side}_unit"].to_numpy(dtype=float)[order], starts)
-    settings_col, side_col, hour_col, mean_col, unit_col = [], [], [], [], []
+    settings_col, side_col, hour_col, mean_col, unit_col, step_col, over_col = [], [], [], [], [], [], []
     for idx, (ru, wu, rf, wf) in enumerate(settings):
         read_cap, write_cap = simulate(midnight, *args[:4], *args[4:], ru, wu, rf, wf)
         for side, caps in (("read", read_cap), ("write", write_cap)):
             order, starts, hour_keys, counts = runs[side]
-            sums = np.add.reduceat(np.asarray(caps, dtype=float)[order], starts)
+            caps = np.asarray(caps, dtype=float)
+            sums = np.add.reduceat(caps[order], starts)
             settings_col.append(np.full(len(starts), idx))
             side_col.extend([side] * len(starts))
             hour_col.append(hour_keys)
             mean_col.append(sums / counts)
             unit_col.append(units[side])
+            step_col.append(counts)
+            over_col.append(np.add.reduceat((rates[side] > caps)[order].astype("int64"), starts))
     out = pd.DataFrame({"setting": np.concatenate(settings_col), "side": side_col,
                         "hour_us": np.concatenate(hour_col).astype("int64"), "est_mean": np.concatenate(mean_col),
-                        "units": np.concatenate(unit_col)})
+                        "units": np.concatenate(unit_col), "steps": np.concatenate(step_col),
+                        "steps_over": np.concatenate(over_col)})
     out["account_id"], out["region"], out["name"] = key["account_id"], key["region"], key["name"]
     return out[HOURLY_COLUMNS]
 

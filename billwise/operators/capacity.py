@@ -138,34 +138,17 @@ def estimate_capacity(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
     return _unpivot(_simulate_settings(pairs, [setting]))
 
 
-def estimate_capacity_sweep(metrics: DataFrame, utilizations: Sequence[float],
-                            min_capacities: Sequence[int]) -> DataFrame:
-    """Estimates for every (utilization, minimum) pair in one pass over each resource.
-
-    The grid is a fixed parameter list, so each resource group runs the recurrence
-    ``len(utilizations) * len(min_capacities)`` times without any join against the grid.
-    """
-    grid = [(float(u), int(m)) for u in utilizations for m in min_capacities]
-    pairs = _with_midnight(paired_steps(consumed_rates(metrics)))
-    wide = _simulate_settings(pairs, [(u, u, m, m) for u, m in grid])
-    util_of = F.element_at(F.array(*[F.lit(u) for u, _ in grid]), F.col("setting") + 1)
-    min_of = F.element_at(F.array(*[F.lit(m).cast("long") for _, m in grid]), F.col("setting") + 1)
-    return (_unpivot(wide, ["setting"])
-            .withColumn("utilization", util_of)
-            .withColumn("min_capacity", min_of)
-            .drop("setting"))
-
-
 _HOURLY_SWEEP_OUT = ("account_id string, region string, name string, setting int, side string, "
-                     "hour_us bigint, est_mean double, units double")
+                     "hour_us bigint, est_mean double, units double, steps bigint, steps_over bigint")
 
 
 def sweep_hourly_estimates(metrics: DataFrame, utilizations: Sequence[float],
                            min_capacities: Sequence[int]) -> DataFrame:
     """Hourly mean simulated capacity for every (utilization, minimum) pair.
 
-    One row per resource, direction, setting and hour with ``est_provisioned_unit`` and the hour's
-    consumed units of the paired steps (``ondemand_unit``, the same for every setting).  Each
+    One row per resource, direction, setting and hour with ``est_provisioned_unit``, the hour's
+    consumed units of the paired steps (``ondemand_unit``, the same for every setting), the number of
+    ``steps`` and of those whose rate exceeds the simulated capacity (``steps_over``).  Each
     resource's series is simulated for all settings and reduced to hours in one task, so the
     simulation runs once and no per-step rows leave Python.
     """
@@ -185,19 +168,23 @@ def sweep_hourly_estimates(metrics: DataFrame, utilizations: Sequence[float],
     metric = F.when(F.col("side") == "read", F.lit(CONSUMED_READ)).otherwise(F.lit(CONSUMED_WRITE))
     return hourly.select(*RESOURCE, metric.alias("metric_name"), F.timestamp_micros("hour_us").alias("timestamp"),
                          util_of.alias("utilization"), min_of.alias("min_capacity"),
-                         F.col("est_mean").alias("est_provisioned_unit"), F.col("units").alias("ondemand_unit"))
+                         F.col("est_mean").alias("est_provisioned_unit"), F.col("units").alias("ondemand_unit"), "steps", "steps_over")
 
 
+#: Read and write utilization, read and write minimum of one resource.
+OWN_SETTINGS = ("own_read_utilization", "own_write_utilization", "own_read_min", "own_write_min")
 _PASSTHROUGH_OUT = _SWEEP_OUT + ", prov_metric string, prov_timestamp timestamp, prov_unit double"
 
 
-def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
+def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig, own: DataFrame | None = None) -> DataFrame:
     """One long stream of estimate rows and provisioned rows for hourly pricing.
 
     Consumed and provisioned rows go through one chain after the resource exchange: numbering and
     trailing windows per series, one aggregate that pairs consumed steps and keeps each
     provisioned row as its own group, and the simulation task, which passes provisioned rows
     through.  So the samples are exploded, de-duplicated and rolled up once for both families.
+    With ``own`` (one row per resource with ``OWN_SETTINGS``), only its resources are simulated, each
+    under its own settings instead of those in ``config``.
 
     Columns: account_id, region, name, metric_name, timestamp, consumed (consumed units of an
     estimate row), estunit, provisioned (units of a provisioned row).
@@ -205,6 +192,9 @@ def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig) -> Dat
     family = F.col(FAMILY) if FAMILY in metrics.columns else is_consumed("metric_name")
     in_order = Window.partitionBy(*SERIES).orderBy("timestamp")
     rows = metrics.select(*RESOURCE, "metric_name", "timestamp", "unit", family.alias("is_consumed"))
+    extra = OWN_SETTINGS if own is not None else ()
+    if own is not None:
+        rows = rows.join(own, RESOURCE)
     rows = rows.select("*", (F.row_number().over(in_order) - 1).cast("long").alias("step"),
                        (F.col("unit") / F.lit(60.0)).alias("unitps"))
     rows = rows.select("*",
@@ -213,7 +203,7 @@ def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig) -> Dat
                        F.max("unitps").over(in_order.rowsBetween(-15, -1)).alias("max15"))
     prov = ~F.col("is_consumed")
     own_group = F.when(F.col("is_consumed"), F.lit("")).otherwise(F.col("metric_name"))
-    grouped = (rows.groupBy(*RESOURCE, "step", own_group.alias("group"))
+    grouped = (rows.groupBy(*RESOURCE, *extra, "step", own_group.alias("group"))
                .agg(*_side("read", CONSUMED_READ, _PAIR_FIELDS), *_side("write", CONSUMED_WRITE, _PAIR_FIELDS),
                     F.max(F.when(prov, F.col("metric_name"))).alias("prov_metric"),
                     F.max(F.when(prov, F.col("timestamp"))).alias("prov_timestamp"),
@@ -223,12 +213,12 @@ def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig) -> Dat
     ts = F.col("read_timestamp")
     inputs = kept.select(*RESOURCE, "step", F.coalesce(floor_to_day(ts) == ts, F.lit(False)).alias("midnight"),
                          *[f"{side}_{c}" for side in ("read", "write") for c in _PAIR_FIELDS],
-                         "prov_metric", "prov_timestamp", "prov_unit")
+                         "prov_metric", "prov_timestamp", "prov_unit", *extra)
     setting = (float(config.read_utilization), float(config.write_utilization),
                float(config.read_min_capacity), float(config.write_min_capacity))
 
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        return autoscaling.simulate_with_passthrough(pdf, setting)
+        return autoscaling.simulate_with_passthrough(pdf, tuple(pdf[list(extra)].iloc[0]) if extra else setting)
 
     out = inputs.groupBy(*RESOURCE).applyInPandas(run, _PASSTHROUGH_OUT)
     fields = ["metric_name", "timestamp", "consumed", "estunit", "provisioned"]
@@ -255,6 +245,6 @@ def recent_decrease(estimates: DataFrame) -> DataFrame:
     return stepped.select(*SERIES, "step", "estunit", dec15.alias("dec15"), dec60.alias("dec60"))
 
 
-__all__ = ["CONSUMED_METRICS", "consumed_rates", "estimate_capacity", "estimate_capacity_sweep",
+__all__ = ["CONSUMED_METRICS", "consumed_rates", "estimate_capacity",
            "pair_directions", "paired_steps", "recent_decrease", "simulate", "trailing_15_peak",
            "trailing_2_demand", "with_trailing_demand"]

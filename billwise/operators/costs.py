@@ -59,7 +59,11 @@ def hourly_costs_single_pass(metrics: DataFrame, config: AdvisorConfig) -> DataF
     (see ``capacity.estimates_with_provisioned``), so the samples are processed once."""
     from billwise.operators.capacity import estimates_with_provisioned
 
-    rows = estimates_with_provisioned(metrics, config)
+    return hours_of_estimates(estimates_with_provisioned(metrics, config), config)
+
+
+def hours_of_estimates(rows: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """Priced hours of what ``capacity.estimates_with_provisioned`` returns."""
     return price_hours(rows.select("account_id", "region", "name",
                                    consumed_to_provisioned("metric_name").alias("metric_name"),
                                    floor_to_hour("timestamp").alias("timestamp"),

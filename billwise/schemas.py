@@ -93,6 +93,16 @@ EXPORT_SCHEMAS = {
     "metric_responses": METRIC_RESPONSES,
 }
 
+#: Fields without which a row cannot be used.
+REQUIRED_FIELDS = {
+    "table_descriptors": ("account_id", "region", "TableName", "exported_at"),
+    "scaling_targets": ("account_id", "region", "ServiceNamespace", "ResourceId", "ScalableDimension", "MinCapacity",
+                        "MaxCapacity", "CreationTime"),
+    "scaling_policies": ("account_id", "region", "ResourceId", "ScalableDimension", "ScalingPolicies"),
+    "metric_listing": ("account_id", "region", "Namespace", "MetricName", "Dimensions"),
+    "metric_responses": ("response_id", "account_id", "region", "Dimensions", "MetricDataResults", "collected_at"),
+}
+
 # Flat relations produced by the pipeline, as DDL strings.
 SAMPLES_DDL = ("response_id bigint, account_id string, region string, name string, "
                "metric_name string, timestamp timestamp, unit double, collected_at timestamp")

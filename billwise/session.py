@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
@@ -29,13 +29,23 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def job_dir(spark: SparkSession, job: str, fresh: bool = True) -> str:
-    """A folder for one job's outputs and state under the shared folder.
+def job_dir(spark: SparkSession, job: str) -> str:
+    """A new folder for one call of a job under the shared folder, so that calls never share results."""
+    return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"
 
-    ``fresh`` gives a new sub-folder per call, so separate runs never share state.
+
+def file_status(spark: SparkSession, path: str):
+    """Hadoop's status of a file or folder, or None if there is none."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark._jsc.hadoopConfiguration())
+    return system.getFileStatus(at) if system.exists(at) else None
+
+
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder for what a job keeps about ``source`` between calls, so that it can resume.
+
+    A source that is a folder may grow.  A single file that has been replaced is another source.
     """
-    base = f"{shared_dir(spark)}/{job}"
-    path = f"{base}/{uuid.uuid4().hex}" if fresh else base
-    if ":/" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    status = file_status(spark, source)
+    version = f"{status.getModificationTime()}-{status.getLen()}" if status and status.isFile() else ""
+    return f"{shared_dir(spark)}/{job}/{hashlib.sha256(f'{source} {version}'.encode()).hexdigest()[:32]}"

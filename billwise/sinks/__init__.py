@@ -1,5 +1,5 @@
 """CSV and Parquet writers for the advisor's outputs."""
 
-from billwise.sinks.files import write_csv, write_parquet
+from billwise.sinks.files import read_csv, write_csv, write_parquet
 
-__all__ = ["write_csv", "write_parquet"]
+__all__ = ["read_csv", "write_csv", "write_parquet"]
