@@ -223,9 +223,7 @@ def hourly_utilization(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_cost_trend(spark: SparkSession, folder: str) -> DataFrame:
-    metrics = _metrics(spark, folder)
-    return fleet.daily_cost_trend(costs.hourly_ondemand_cost(metrics, DEFAULT),
-                                  costs.hourly_provisioned_cost(metrics, DEFAULT))
+    return fleet.daily_cost_trend(_metrics(spark, folder), DEFAULT)
 
 
 def hourly_cost_rollup(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,10 +254,7 @@ def configured_vs_observed_capacity(spark: SparkSession, folder: str) -> DataFra
 
 def idle_provisioned_resources(spark: SparkSession, folder: str) -> DataFrame:
     ex = _exports(spark, folder)
-    metrics = samples.clean_metrics(ex.metric_responses, ex.metric_listing, DEFAULT)
-    pairs = capacity.pair_directions(capacity.consumed_rates(metrics))
-    return fleet.idle_provisioned_resources(catalog.expand_resources(ex.table_descriptors), pairs, metrics,
-                                            costs.hourly_provisioned_cost(metrics, DEFAULT))
+    return fleet.idle_provisioned_resources(catalog.expand_resources(ex.table_descriptors), _metrics(spark, folder), DEFAULT)
 
 
 # Advice --------------------------------------------------------------------------------------

@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.config import (
     AdvisorConfig,
     CONSUMED_READ,
     CONSUMED_WRITE,
-    PROVISIONED_METRICS,
     PROVISIONED_READ,
     PROVISIONED_WRITE,
 )
-from billwise.functions import base_table_name, consumed_to_provisioned, direction_of, is_consumed, utc_day
+from billwise.functions import base_table_name, consumed_to_provisioned, direction_of, floor_to_hour, hour_price, is_consumed, request_price, utc_day
 from billwise.operators.catalog import latest_descriptors
-from billwise.operators.samples import RESOURCE, SERIES, in_window, consumed_rows, provisioned_rows
+from billwise.operators.samples import FAMILY, RESOURCE, SERIES, consumed_rows, in_window
 from billwise.session import shared_dir
 
 ACCOUNT = ["account_id", "region"]
 
 
-def _saving() -> F.Column:
+def _saving() -> Column:
     return F.col("current_cost") - F.col("recommended_cost")
 
 
@@ -103,18 +102,18 @@ def savings_rank_within_account(summary: DataFrame) -> DataFrame:
                     F.try_divide(F.col("saving"), F.when(F.col("positive") != 0, F.col("positive"))).alias("share")))
 
 
-def daily_cost_trend(ondemand_hours: DataFrame, provisioned_hours: DataFrame) -> DataFrame:
+def _cost_of(metrics: DataFrame, config: AdvisorConfig) -> tuple[Column, Column]:
+    """Sums of the on-demand cost of consumed rows and the cost of provisioned rows, 0 without any."""
+    family = F.col(FAMILY) if FAMILY in metrics.columns else is_consumed("metric_name")
+    return tuple(F.coalesce(F.sum(F.when(rows, F.col("unit") * price("metric_name", config))), F.lit(0.0))
+                 for rows, price in ((family, request_price), (~family, hour_price)))
+
+
+def daily_cost_trend(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
     """Per account, region, UTC day and direction: on-demand and provisioned cost of the day."""
-    od = ondemand_hours.select(*ACCOUNT, utc_day("timestamp").alias("day"),
-                               direction_of("metric_name").alias("direction"),
-                               F.col("ondemand_cost"), F.lit(None).cast("double").alias("provisioned_cost"))
-    pv = provisioned_hours.select(*ACCOUNT, utc_day("timestamp").alias("day"),
-                                  direction_of("metric_name").alias("direction"),
-                                  F.lit(None).cast("double").alias("ondemand_cost"),
-                                  F.col("current_provisioned_cost").alias("provisioned_cost"))
-    return (od.unionByName(pv).groupBy(*ACCOUNT, "day", "direction")
-            .agg(F.coalesce(F.sum("ondemand_cost"), F.lit(0.0)).alias("ondemand_cost"),
-                 F.coalesce(F.sum("provisioned_cost"), F.lit(0.0)).alias("provisioned_cost")))
+    ondemand, provisioned = _cost_of(metrics, config)
+    return (metrics.groupBy(*ACCOUNT, utc_day("timestamp").alias("day"), direction_of("metric_name").alias("direction"))
+            .agg(ondemand.alias("ondemand_cost"), provisioned.alias("provisioned_cost")))
 
 
 def hourly_cost_rollup(hourly: DataFrame) -> DataFrame:
@@ -160,21 +159,19 @@ def conflicting_direction_advice(summary: DataFrame) -> DataFrame:
     return both.where(read_od != write_od)
 
 
-def idle_provisioned_resources(resources: DataFrame, pairs: DataFrame, metrics: DataFrame,
-                               provisioned_cost_hours: DataFrame) -> DataFrame:
-    """Provisioned resources without read/write pairs, with their consumed minutes and what
-    their provisioned capacity cost in the window."""
+def idle_provisioned_resources(resources: DataFrame, metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
+    """Provisioned resources without consumed samples in one or both directions, which the simulation
+    therefore cannot pair, with their consumed minutes and what their provisioned capacity cost."""
+    def minutes(metric: str) -> Column:
+        return F.count(F.when(F.col("metric_name") == metric, 1))
+
+    used = metrics.groupBy(*RESOURCE).agg(minutes(CONSUMED_READ).alias("read_minutes"), minutes(CONSUMED_WRITE).alias("write_minutes"),
+                                          _cost_of(metrics, config)[1].alias("provisioned_cost"))
     prov = resources.where(F.col("throughput_mode") == "Provisioned").select(*RESOURCE).distinct()
-    unpaired = prov.join(pairs.select(*RESOURCE).distinct(), RESOURCE, "left_anti")
-    minutes = (consumed_rows(metrics).groupBy(*RESOURCE)
-               .agg(F.count(F.when(F.col("metric_name") == CONSUMED_READ, 1)).alias("read_minutes"),
-                    F.count(F.when(F.col("metric_name") == CONSUMED_WRITE, 1)).alias("write_minutes")))
-    cost = provisioned_cost_hours.groupBy(*RESOURCE).agg(F.sum("current_provisioned_cost").alias("provisioned_cost"))
-    return (unpaired.join(minutes, RESOURCE, "left").join(cost, RESOURCE, "left")
-            .select(*RESOURCE,
-                    F.coalesce("read_minutes", F.lit(0)).cast("long").alias("read_minutes"),
-                    F.coalesce("write_minutes", F.lit(0)).cast("long").alias("write_minutes"),
-                    F.coalesce("provisioned_cost", F.lit(0.0)).alias("provisioned_cost")))
+    return (prov.join(used, RESOURCE, "left")
+            .select(*RESOURCE, *(F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("read_minutes", "write_minutes")),
+                    F.coalesce("provisioned_cost", F.lit(0.0)).alias("provisioned_cost"))
+            .where((F.col("read_minutes") == 0) | (F.col("write_minutes") == 0)))
 
 
 def unmonitored_resources(resources: DataFrame, series: DataFrame) -> DataFrame:
@@ -203,19 +200,12 @@ def peak_to_average(rates: DataFrame) -> DataFrame:
 
 def hourly_utilization(metrics: DataFrame) -> DataFrame:
     """Consumed rate over provisioned capacity for each hour that has both, per direction."""
-    from billwise.functions import floor_to_hour
-
-    consumed = (consumed_rows(metrics)
-                .select(*RESOURCE, consumed_to_provisioned("metric_name").alias("metric_name"),
-                        floor_to_hour("timestamp").alias("timestamp"), F.col("unit").alias("consumed"),
-                        F.lit(None).cast("double").alias("provisioned")))
-    provisioned = (provisioned_rows(metrics)
-                   .select(*RESOURCE, "metric_name", floor_to_hour("timestamp").alias("timestamp"),
-                           F.lit(None).cast("double").alias("consumed"), F.col("unit").alias("provisioned")))
-    hours = (consumed.unionByName(provisioned).groupBy(*SERIES, "timestamp")
-             .agg(F.sum("consumed").alias("consumed_units"), F.count("consumed").alias("consumed_rows"),
-                  F.avg("provisioned").alias("provisioned_unit"), F.count("provisioned").alias("provisioned_rows"))
-             .where((F.col("consumed_rows") > 0) & (F.col("provisioned_rows") > 0)))
+    family = F.col(FAMILY) if FAMILY in metrics.columns else is_consumed("metric_name")
+    hours = (metrics.groupBy(*RESOURCE, consumed_to_provisioned("metric_name").alias("metric_name"),
+                             floor_to_hour("timestamp").alias("timestamp"))
+             .agg(F.sum(F.when(family, F.col("unit"))).alias("consumed_units"),
+                  F.avg(F.when(~family, F.col("unit"))).alias("provisioned_unit"))
+             .where(F.col("consumed_units").isNotNull() & F.col("provisioned_unit").isNotNull()))
     rate = F.col("consumed_units") / F.lit(3600.0)
     return hours.select(*SERIES, "timestamp", rate.alias("consumed_rate"), "provisioned_unit",
                         F.try_divide(rate, F.when(F.col("provisioned_unit") != 0, F.col("provisioned_unit")))

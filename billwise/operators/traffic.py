@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.config import AdvisorConfig
-from billwise.functions import floor_to_hour, is_consumed, timestamp_lit
+from billwise.functions import floor_to_hour, timestamp_lit
 from billwise.functions.timebuckets import DAY_US, HOUR_US, MINUTE_US
-from billwise.operators.samples import SERIES, consumed_rows, provisioned_rows
+from billwise.operators.samples import SERIES, consumed_rows
 
 
 def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
@@ -34,10 +34,8 @@ def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
                     "minutes", "units"))
 
 
-def _hourly_units(metrics: DataFrame) -> DataFrame:
-    return (consumed_rows(metrics)
-            .groupBy(*SERIES, floor_to_hour("timestamp").alias("hour"))
-            .agg(F.sum("unit").alias("units"), F.count("*").alias("minutes")))
+def _hour_of_day(column: str) -> Column:
+    return F.floor(F.pmod(F.unix_micros(column), F.lit(DAY_US)) / F.lit(HOUR_US)).cast("int")
 
 
 def traffic_pattern_classes(metrics: DataFrame, config: AdvisorConfig) -> DataFrame:
@@ -45,27 +43,25 @@ def traffic_pattern_classes(metrics: DataFrame, config: AdvisorConfig) -> DataFr
 
     Features per series: share of window minutes with traffic, peak-to-mean minute rate,
     coefficient of variation of hourly units (quiet hours count as 0), and how much of the hourly
-    variance the hour-of-day profile explains (a daily cycle).  All are one grouped aggregate over
-    hourly rows plus one over hour-of-day buckets, so a series never has to be held in one place.
+    variance the hour-of-day profile explains (a daily cycle).  Minutes are reduced to hours, hours to
+    hours of the day, and those to one row, in one chain of aggregates.
     """
-    window_hours = config.lookback_days * 24
-    window_minutes = window_hours * 60
-    minutes = (consumed_rows(metrics).groupBy(*SERIES)
-               .agg(F.count("*").alias("active_minutes"), F.avg("unit").alias("mean_minute"),
-                    F.max("unit").alias("peak_minute"), F.sum("unit").alias("total")))
-    hours = _hourly_units(metrics)
-    hourly_stats = hours.groupBy(*SERIES).agg(F.sum(F.col("units") * F.col("units")).alias("sum_sq"))
-    hod = (hours.withColumn("hod", (F.pmod(F.unix_micros("hour"), F.lit(DAY_US)) / F.lit(HOUR_US)).cast("int"))
-           .groupBy(*SERIES, "hod").agg(F.sum("units").alias("hod_units"))
-           .groupBy(*SERIES).agg(F.sum(F.col("hod_units") * F.col("hod_units")).alias("hod_sq")))
-    n = F.lit(float(window_hours))
-    days = F.lit(float(config.lookback_days))
+    window_minutes = config.lookback_days * 24 * 60
+    hours = (consumed_rows(metrics).groupBy(*SERIES, floor_to_hour("timestamp").alias("hour"))
+             .agg(F.sum("unit").alias("units"), F.count("*").alias("minutes"), F.max("unit").alias("peak")))
+    feats = (hours.groupBy(*SERIES, _hour_of_day("hour").alias("offset"))
+             .agg(F.sum("units").alias("units"), F.sum(F.col("units") * F.col("units")).alias("squares"),
+                  F.sum("minutes").alias("minutes"), F.max("peak").alias("peak"))
+             .groupBy(*SERIES)
+             .agg(F.sum("units").alias("total"), F.sum("squares").alias("sum_sq"), F.sum("minutes").alias("active_minutes"),
+                  F.max("peak").alias("peak_minute"), F.sum(F.col("units") * F.col("units")).alias("hod_sq"))
+             .withColumn("mean_minute", F.col("total") / F.col("active_minutes")))
+    n, days = F.lit(config.lookback_days * 24.0), F.lit(float(config.lookback_days))
     mean_h = F.col("total") / n
     var_h = F.col("sum_sq") / n - mean_h * mean_h
     # Variance explained by a fixed hour-of-day profile: between-bucket sum of squares.
     between = F.col("hod_sq") / (F.lit(24.0) * days * days) - mean_h * mean_h
-    feats = (minutes.join(hourly_stats, SERIES).join(hod, SERIES)
-             .select(*SERIES,
+    feats = (feats.select(*SERIES,
                      (F.col("active_minutes") / F.lit(float(window_minutes))).alias("active_share"),
                      F.try_divide(F.col("peak_minute"), F.when(F.col("mean_minute") > 0, F.col("mean_minute")))
                      .alias("peak_to_mean"),
@@ -84,16 +80,12 @@ def consumption_forecast(metrics: DataFrame, config: AdvisorConfig, history_days
     """Next day's hourly consumed units per series: the mean of the same hour of day over the
     last ``history_days`` days of the window, quiet hours counting as zero."""
     days = min(history_days, config.lookback_days)
-    start = config.window_end - timedelta(days=days)
-    hours = (_hourly_units(metrics)
-             .where((F.col("hour") >= timestamp_lit(start)) & (F.col("hour") < timestamp_lit(config.window_end))))
-    hod = F.pmod(F.unix_micros("hour"), F.lit(DAY_US))
-    profile = (hours.groupBy(*SERIES, hod.alias("offset")).agg(F.sum("units").alias("units")))
-    series = consumed_rows(metrics).select(*SERIES).distinct()
-    offsets = F.sequence(F.lit(0), F.lit(23)).alias("h")
-    grid = series.select(*SERIES, F.explode(offsets).alias("h")).withColumn(
-        "offset", F.col("h").cast("long") * F.lit(HOUR_US))
+    recent = F.col("timestamp") >= timestamp_lit(config.window_end - timedelta(days=days))
+    profile = (consumed_rows(metrics).groupBy(*SERIES, _hour_of_day("timestamp").alias("offset"))
+               .agg(F.coalesce(F.sum(F.when(recent, F.col("unit"))), F.lit(0.0)).alias("units"))
+               .groupBy(*SERIES).agg(F.map_from_entries(F.collect_list(F.struct("offset", "units"))).alias("profile")))
+    hours = profile.select(*SERIES, "profile", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("offset"))
     end_us = F.unix_micros(timestamp_lit(config.window_end))
-    return (grid.join(profile, SERIES + ["offset"], "left")
-            .select(*SERIES, F.timestamp_micros(end_us + F.col("offset")).alias("timestamp"),
-                    (F.coalesce(F.col("units"), F.lit(0.0)) / F.lit(float(days))).alias("forecast_units")))
+    units = F.coalesce(F.try_element_at("profile", F.col("offset")), F.lit(0.0))
+    return hours.select(*SERIES, F.timestamp_micros(end_us + F.col("offset") * F.lit(HOUR_US)).alias("timestamp"),
+                        (units / F.lit(float(days))).alias("forecast_units"))
