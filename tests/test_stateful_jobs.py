@@ -3,19 +3,21 @@
 import os
 import tempfile
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from billwise.config import AdvisorConfig, InvalidConfig
-from billwise.functions import utc_day
-from billwise.operators import costs, samples
+from billwise.config import AdvisorConfig, CONSUMED_METRICS, CONSUMED_READ, InvalidConfig
+from billwise.functions import on_day, utc_day
+from billwise.operators import costs, samples, traffic
 from billwise.plans import incremental, report
 from billwise.plans.advisor import run_advisor
 from billwise.plans.sample_table import (admitted_samples, backfill_sample_table, collection_days, merge_batch,
                                          read_sample_table, reduce_latest)
-from billwise.sources import load_exports
+from billwise.sources import Exports, load_exports
 from billwise.streaming import ingest
+from frames import descriptor, frames_of, listing_frame, listing_row, response, responses_frame
 
 
 def rows(df, cols=None):
@@ -105,6 +107,39 @@ def test_streaming_hourly_cost_and_alerts_match_batch(spark, fleet, response_fil
     assert rows(alerts) == rows(batch_alerts, alerts.columns)
 
 
+def test_streamed_sessions_take_in_late_files(spark, fleet, response_files):
+    folder, days = response_files
+    watched = os.path.join(tempfile.mkdtemp(), "incoming")
+    out, checkpoint = tempfile.mkdtemp(), tempfile.mkdtemp()
+    order = [*range(1, len(days), 2), *range(0, len(days), 2)]  # every second day is late
+    for part in (order[:len(order) // 2], order[len(order) // 2:]):
+        for i in part:
+            _move_day(folder, i, watched)
+        got = ingest.streaming_traffic_sessions(spark, watched, fleet.metric_listing, out, checkpoint)
+    metrics = samples.clean_metrics(fleet.metric_responses, fleet.metric_listing, AdvisorConfig())
+    assert rows(got) == rows(traffic.traffic_sessions(metrics))
+
+
+def test_backfill_resumes_where_it_stopped(spark, fleet):
+    table = tempfile.mkdtemp()
+    first, *rest = collection_days(fleet.metric_responses)
+    merge_batch(admitted_samples(fleet.metric_responses.where(on_day("collected_at", first)), fleet.metric_listing), table, first.isoformat())
+    done = set(os.listdir(f"{table}/batch={first}"))
+    got = backfill_sample_table(spark, fleet.metric_responses, fleet.metric_listing, table)
+    assert rows(got) == rows(reduce_latest(admitted_samples(fleet.metric_responses, fleet.metric_listing)))
+    assert set(os.listdir(f"{table}/batch={first}")) == done and len(os.listdir(table)) == 1 + len(rest)
+
+
+def test_advice_that_has_become_empty_is_replaced(spark, fleet):
+    state, config = tempfile.mkdtemp(), AdvisorConfig()
+    incremental.apply_batch(spark, state, fleet, "all", config)
+    assert incremental.read_summary(spark, state).count() > 0
+    nothing = {name: getattr(fleet, name).limit(0) for name in vars(fleet) if name != "metric_listing"}
+    later = AdvisorConfig(window_end=config.window_end + timedelta(days=60))
+    incremental.apply_batch(spark, state, fleet.replace(**nothing), "later", later)
+    assert incremental.read_summary(spark, state).count() == 0
+
+
 def test_incremental_advice_equals_full_recompute(spark, fleet):
     config = AdvisorConfig()
     cols = incremental.SUMMARY_COLUMNS
@@ -134,6 +169,22 @@ def test_report_files(spark, fleet):
     assert ordered == sorted(ordered, key=lambda t: tuple("" if v is None else v for v in t))
 
 
+def test_debug_files_hold_what_the_run_computed(spark):
+    odd = 'a "b", \\\n c '  # a name that CSV has to quote
+    start = datetime(2026, 11, 3, tzinfo=timezone.utc)
+    times = [start + timedelta(minutes=i) for i in range(3)]
+    fleet = Exports(*frames_of(spark, [descriptor(odd)]),
+                    listing_frame(spark, [listing_row(CONSUMED_READ, [("TableName", odd)])]),
+                    responses_frame(spark, [response(1, [("TableName", odd)], [(m, times, [0.1, 0.2, 0.3], "Complete") for m in CONSUMED_METRICS])]))
+    out, config = tempfile.mkdtemp(), AdvisorConfig()
+    report.capacity_report(fleet, config, out, debug=True)
+    found = {r.file: (r.rows, r.resources, r.total) for r in report.report_totals(fleet, config, out).collect()}
+    cost = pytest.approx(0.6 * (2.5e-7 + 1.25e-6))
+    assert found == {"dynamodb_table_info.csv": (1, 1, 0.0), "metrics.csv": (6, 1, pytest.approx(1.2)), "estimate.csv": (6, 1, 6.0),
+                     "cost_estimate.csv": (2, 1, cost), "recommendation_summary.csv": (2, 1, cost)}
+    assert {r.index_name for r in report.read_summary(spark, out).collect()} == {odd}
+
+
 def test_report_on_empty_input_has_a_header(spark, fleet):
     empty = fleet.replace(metric_responses=fleet.metric_responses.limit(0))
     out = tempfile.mkdtemp()
