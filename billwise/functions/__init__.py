@@ -1,5 +1,6 @@
-"""Column expressions shared by the operators: time bucketing, resource keys and prices."""
+"""Column expressions shared by the operators: time bucketing, resource keys, prices and digests."""
 
+from billwise.functions.digests import digest, row_hash
 from billwise.functions.keys import (
     base_table_name,
     consumed_to_provisioned,
@@ -12,6 +13,6 @@ from billwise.functions.timebuckets import floor_to_day, floor_to_hour, floor_to
 
 __all__ = [
     "base_table_name", "consumed_to_provisioned", "direction_of", "is_consumed", "resource_name",
-    "hour_price", "request_price",
+    "digest", "row_hash", "hour_price", "request_price",
     "floor_to_day", "floor_to_hour", "floor_to_minute", "on_day", "timestamp_lit", "utc_day",
 ]

@@ -130,6 +130,30 @@ def test_backfill_resumes_where_it_stopped(spark, fleet):
     assert set(os.listdir(f"{table}/batch={first}")) == done and len(os.listdir(table)) == 1 + len(rest)
 
 
+def test_backfill_merges_changed_days_again(spark):
+    """Made-up responses of one table: late ones, corrected ones, a newly listed table, and other days."""
+    noon = datetime(2026, 11, 3, 12, tzinfo=timezone.utc)
+
+    def collected(i, value, table="a", days=0):
+        at = noon + timedelta(days=days, minutes=i)
+        return response(i, [("TableName", table)], [(CONSUMED_READ, [at], [value], "Complete")], at)
+
+    def merged(responses, tables="a"):
+        listing = listing_frame(spark, [listing_row(CONSUMED_READ, [("TableName", t)]) for t in tables])
+        found = backfill_sample_table(spark, responses_frame(spark, responses), listing, table_dir)
+        return sorted((r.response_id, r.unit) for r in found.collect())
+
+    table_dir = tempfile.mkdtemp()
+    morning, late, other = collected(1, 5.0), collected(2, 6.0), collected(3, 7.0, "b")
+    assert merged([morning, other]) == [(1, 5.0)]
+    assert merged([morning, late, other]) == [(1, 5.0), (2, 6.0)]
+    batches = set(os.listdir(table_dir))
+    assert merged([late, morning, other]) == [(1, 5.0), (2, 6.0)] and set(os.listdir(table_dir)) == batches
+    assert merged([morning, late, other], "ab") == [(1, 5.0), (2, 6.0), (3, 7.0)]
+    assert merged([collected(1, 4.0), late]) == [(1, 4.0), (2, 6.0)]
+    assert merged([collected(4, 8.0, days=1)]) == [(4, 8.0)]
+
+
 def test_advice_that_has_become_empty_is_replaced(spark, fleet):
     state, config = tempfile.mkdtemp(), AdvisorConfig()
     incremental.apply_batch(spark, state, fleet, "all", config)
