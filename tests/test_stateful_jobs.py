@@ -164,6 +164,27 @@ def test_advice_that_has_become_empty_is_replaced(spark, fleet):
     assert incremental.read_summary(spark, state).count() == 0
 
 
+def test_changed_days_are_applied_again(spark):
+    """Made-up responses of one table: a late one, then a day less and a listing without the table."""
+    def collected(i, day):
+        at = datetime(2026, 11, day, 12, i, tzinfo=timezone.utc)
+        return response(i, [("TableName", "a")], [(m, [at], [60.0 * i], "Complete") for m in CONSUMED_METRICS], at)
+
+    def replayed(responses, listed=True):
+        listing = [listing_row(CONSUMED_READ, [("TableName", "a")])] if listed else []
+        fleet = Exports(*frames_of(spark, [descriptor("a", exported=datetime(2026, 11, 3, 1, tzinfo=timezone.utc))]),
+                        listing_frame(spark, listing), responses_frame(spark, responses))
+        found = rows(incremental.replay_by_day(spark, fleet, state, config))
+        assert found == rows(run_advisor(fleet, config).summary, incremental.SUMMARY_COLUMNS)
+        return found
+
+    state, config = tempfile.mkdtemp(), AdvisorConfig()
+    first = replayed([collected(1, 3), collected(3, 4)])
+    late = replayed([collected(1, 3), collected(3, 4), collected(2, 4)])
+    assert first and late and first != late
+    assert not replayed([collected(1, 3)], listed=False)
+
+
 def test_incremental_advice_equals_full_recompute(spark, fleet):
     config = AdvisorConfig()
     cols = incremental.SUMMARY_COLUMNS
