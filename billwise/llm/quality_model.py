@@ -79,7 +79,7 @@ def learn(docs: list[np.ndarray], label: np.ndarray, width: int = 24, attention:
         for at in range(0, len(order), batch):
             part, step = order[at:at + batch], step + 1
             first = np.cumsum([0] + [len(docs[i]) for i in part[:-1]])
-            for k, g in _gradients(p, np.concatenate([docs[i] for i in part]), first, label[part]).items():
+            for k, g in _gradients(p, np.concatenate([docs[i] for i in part]).astype(np.float32), first, label[part]).items():
                 g = g + decay * p[k]
                 mean[k] = 0.9 * mean[k] + 0.1 * g
                 spread[k] = 0.999 * spread[k] + 0.001 * g * g
@@ -87,23 +87,22 @@ def learn(docs: list[np.ndarray], label: np.ndarray, width: int = 24, attention:
     return p
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 6_000, passages_each: int = 50,
+def train(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 6_000,
           id_col: str = "doc_id", text_col: str = "text") -> dict[str, np.ndarray]:
-    """Learns from at most ``rows`` labelled documents, whose inputs (not texts) come to the driver.
+    """Learns from all passages of at most ``rows`` labelled documents.
 
-    A document longer than ``passages_each`` passages is learned from that many, evenly spaced.
+    Their inputs (not texts) come to the driver, 264 bytes for each 100 words.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = [passages(t) for t in batch.column(1).to_pylist()]
-            rows = [x[np.unique(np.linspace(0, len(x) - 1, passages_each).astype(int))] for x in rows]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array([x.astype(np.float16).tobytes() for x in rows], pa.binary()), batch.column(2)],
                                              ["doc_id", "inputs", "label"])
 
     sample = labelled_texts(docs, labels, label, rows, id_col, text_col)
     found = (sample.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"), "label")
              .mapInArrow(encode, "doc_id long, inputs binary, label int").toPandas().sort_values("doc_id"))
-    inputs = [np.frombuffer(x, np.float16).reshape(-1, INPUTS).astype(np.float32) for x in found["inputs"]]
+    inputs = [np.frombuffer(x, np.float16).reshape(-1, INPUTS) for x in found["inputs"]]
     return learn(inputs, found["label"].to_numpy(float))
 
 

@@ -87,6 +87,13 @@ def test_scores_tell_held_out_documents_apart(spark, tables, module, label):
     assert docs.select(module.score(nothing, F.col("text")).alias("s")).where("s BETWEEN 0 AND 1").count() == 704
 
 
+def test_quality_is_learned_from_every_passage(spark, monkeypatch):
+    docs = spark.createDataFrame([(1, "word " * 20_000), (2, "short text")], "doc_id long, text string")
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, quality int")
+    monkeypatch.setattr(quality_model, "learn", lambda inputs, label: [len(x) for x in inputs])
+    assert quality_model.train(docs, labels) == [200, 1]
+
+
 def test_gradients_match_differences():
     rnd = np.random.default_rng(3)
     docs = [rnd.normal(size=(k, quality_model.INPUTS)) for k in (1, 3, 2)]
