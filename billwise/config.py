@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timedelta, timezone
 
@@ -94,3 +96,36 @@ def micros(ts: datetime) -> int:
     """Microseconds since the epoch of an aware datetime."""
     delta = ts.astimezone(UTC) - datetime(1970, 1, 1, tzinfo=UTC)
     return (delta.days * 86_400 + delta.seconds) * 1_000_000 + delta.microseconds
+
+
+@dataclass(frozen=True)
+class Price:
+    """What a unit of one metric costs from ``valid_from`` on (UTC if it has no time zone): a consumed
+    unit, or a provisioned unit for an hour."""
+
+    metric_name: str
+    valid_from: datetime
+    price: float
+
+    def __post_init__(self) -> None:
+        if self.valid_from.tzinfo is None:
+            object.__setattr__(self, "valid_from", self.valid_from.replace(tzinfo=UTC))
+
+
+def price_list(config: AdvisorConfig, valid_from: datetime) -> list[Price]:
+    """The prices of a run as a list that holds from ``valid_from`` on."""
+    prices = (config.read_request_price, config.write_request_price, config.read_unit_hour_price, config.write_unit_hour_price)
+    return [Price(metric, valid_from, price) for metric, price in zip(CAPACITY_METRICS, prices)]
+
+
+def check_prices(prices: Sequence[Price], config: AdvisorConfig) -> None:
+    """Every capacity metric needs exactly one price at any time from the window's start on."""
+    twice = [key for key, n in Counter((p.metric_name, p.valid_from) for p in prices).items() if n > 1]
+    if twice:
+        raise InvalidConfig(f"more than one price of {twice[0][0]} from {twice[0][1].isoformat()}")
+    for metric in CAPACITY_METRICS:
+        if not any(p.metric_name == metric and p.valid_from <= config.window_start for p in prices):
+            raise InvalidConfig(f"{metric} has no price at {config.window_start.isoformat()}")
+    for p in prices:
+        if not 0 <= p.price < float("inf"):
+            raise InvalidConfig(f"the price of {p.metric_name} from {p.valid_from.isoformat()} is {p.price}")

@@ -5,12 +5,12 @@ returns its result as a DataFrame, using the default run parameters (window endi
 from __future__ import annotations
 
 from dataclasses import replace
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from billwise.config import AdvisorConfig
-from billwise.operators import advice, capacity, catalog, costs, fleet, health, planning, samples, traffic
+from billwise.config import AdvisorConfig, CONSUMED_READ, CONSUMED_WRITE, Price, price_list
+from billwise.operators import advice, capacity, catalog, costs, fleet, health, planning, samples, schedules, traffic
 from billwise.plans import report
 from billwise.plans.advisor import run_advisor
 from billwise.plans.incremental import replay_by_day
@@ -25,6 +25,10 @@ DEFAULT = AdvisorConfig()
 SWEEP_UTILIZATIONS = (40, 50, 60, 70, 80, 90)
 SWEEP_MIN_CAPACITIES = (1, 5, 25)
 
+# The prices of the year, with those of requests halved on 8 November at noon.
+HALVED = datetime(2026, 11, 8, 12)
+PRICES = price_list(DEFAULT, datetime(2026, 1, 1)) + [Price(CONSUMED_READ, HALVED, 1.25e-7), Price(CONSUMED_WRITE, HALVED, 6.25e-7)]
+
 
 def _exports(spark: SparkSession, folder: str) -> Exports:
     return load_exports(spark, folder)
@@ -127,6 +131,10 @@ def overlapping_samples(spark: SparkSession, folder: str) -> DataFrame:
     return health.overlapping_samples(_exports(spark, folder).metric_responses)
 
 
+def collection_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    return health.collection_gaps(_exports(spark, folder).metric_responses, DEFAULT)
+
+
 def listing_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     return health.listing_anomalies(_exports(spark, folder).metric_listing)
 
@@ -214,6 +222,10 @@ def hourly_costs(spark: SparkSession, folder: str) -> DataFrame:
     return _hourly(_exports(spark, folder))
 
 
+def costs_by_price_period(spark: SparkSession, folder: str) -> DataFrame:
+    return costs.costs_by_price_period(_metrics(spark, folder), PRICES, DEFAULT)
+
+
 def actual_capacity_changes(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.actual_capacity_changes(costs.hourly_provisioned(_metrics(spark, folder)))
 
@@ -332,6 +344,10 @@ def traffic_sessions(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.traffic_sessions(_metrics(spark, folder))
 
 
+def traffic_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    return schedules.traffic_change_points(_metrics(spark, folder), DEFAULT)
+
+
 def traffic_pattern_classes(spark: SparkSession, folder: str) -> DataFrame:
     return traffic.traffic_pattern_classes(_metrics(spark, folder), DEFAULT)
 
@@ -363,6 +379,14 @@ def commitment_plan(spark: SparkSession, folder: str) -> DataFrame:
     return planning.commitment_plan(costs.hourly_provisioned(_metrics(spark, folder)), DEFAULT)
 
 
+def mode_schedule(spark: SparkSession, folder: str) -> DataFrame:
+    return schedules.mode_schedule(_hourly(_exports(spark, folder)))
+
+
+def scheduled_minimums(spark: SparkSession, folder: str) -> DataFrame:
+    return schedules.scheduled_minimums(_metrics(spark, folder))
+
+
 def unused_indexes(spark: SparkSession, folder: str) -> DataFrame:
     resources = catalog.expand_resources(_exports(spark, folder).table_descriptors)
     return planning.unused_indexes(resources, _metrics(spark, folder), DEFAULT)

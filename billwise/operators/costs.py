@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from billwise.config import AdvisorConfig, PROVISIONED_METRICS
-from billwise.functions import base_table_name, consumed_to_provisioned, floor_to_hour, hour_price, is_consumed, request_price
+from billwise.config import AdvisorConfig, CAPACITY_METRICS, PROVISIONED_METRICS, Price, check_prices
+from billwise.functions import base_table_name, consumed_to_provisioned, floor_to_hour, hour_price, is_consumed, request_price, utc_day
 from billwise.operators.samples import SERIES, consumed_rows, provisioned_rows
 
 _HOUR_KEY = SERIES + ["timestamp"]
@@ -107,3 +110,30 @@ def sweep_costs(hourly: DataFrame, config: AdvisorConfig) -> DataFrame:
     return priced.groupBy("account_id", "region", "index_name", "metric_name", *setting).agg(
         F.coalesce(F.sum("est"), F.lit(0.0)).alias("est_provisioned_cost"),
         F.coalesce(F.sum("od"), F.lit(0.0)).alias("ondemand_cost"))
+
+
+def costs_by_price_period(metrics: DataFrame, prices: Sequence[Price], config: AdvisorConfig) -> DataFrame:
+    """Units and cost of each series for every price that it paid, when prices change with time.
+
+    A row pays the latest price of its metric that is valid at its timestamp.  The list is first laid out
+    by day, so that an equality join finds the few prices that count on a row's day, however long the
+    list is.  Raises ``InvalidConfig`` if the list is ambiguous or leaves the window's start unpriced.
+    """
+    check_prices(prices, config)
+    days = []
+    for metric in CAPACITY_METRICS:
+        listed = sorted((p.valid_from, float(p.price)) for p in prices if p.metric_name == metric)
+        current, at = None, 0
+        for day in (config.window_start + timedelta(days=d) for d in range(config.lookback_days)):
+            valid = [current] if current else []
+            while at < len(listed) and listed[at][0] < day + timedelta(days=1):
+                current = listed[at]
+                valid = [current] if current[0] <= day else [*valid, current]
+                at += 1
+            days.append((metric, day.date(), valid))
+    by_day = metrics.sparkSession.createDataFrame(days, "metric_name string, day date, valid array<struct<valid_from:timestamp,price:double>>")
+    paid = F.element_at(F.filter("valid", lambda p: p["valid_from"] <= F.col("timestamp")), -1)
+    return (metrics.withColumn("day", utc_day("timestamp")).join(by_day, ["metric_name", "day"])
+            .select(*SERIES, "unit", paid.alias("paid"))
+            .groupBy(*SERIES, F.col("paid.valid_from").alias("valid_from"), F.col("paid.price").alias("price"))
+            .agg(F.sum("unit").alias("units")).withColumn("cost", F.col("units") * F.col("price")))
