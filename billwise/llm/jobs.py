@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm import bpe, neighbours, packing, pii, quality_model, quality_rules, simhash, substrings, token_matrix, toxicity
+from billwise.llm import bpe, language, neighbours, packing, pii, quality_model, quality_rules, simhash, substrings, token_matrix, toxicity
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -87,6 +87,14 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _scores(spark, folder, quality_model, "quality", 5, 0)
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, learned from those that state one; a third is held out."""
+    docs, fold = table(spark, folder, "documents"), bucket("doc_id", 3)
+    model = language.train(docs.where(fold != 1))
+    found = docs.select("doc_id", (fold == 1).alias("held_out"), language.predict(model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word windows of earlier ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
