@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from billwise.llm import bpe, language, neighbours, packing, pii, quality_model, quality_rules, simhash, substrings, token_matrix, toxicity
+from billwise.llm import bpe, language, neighbours, packing, phrases, pii, quality_model, quality_rules, simhash, substrings, token_matrix, toxicity
 
 RANKS = "byte_bpe_50k.tiktoken"
 
@@ -95,6 +95,11 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score", "found.ambiguous")
 
 
+def phrase_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.collocations(table(spark, folder, "documents"))
+
+
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each document without the 50-word windows of earlier ones."""
     docs = table(spark, folder, "documents").select("doc_id", "text")
