@@ -32,6 +32,7 @@ _END = b"\xff"  # the end of a piece; no byte of UTF-8
 _PLAIN = bytes(255 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BITS = 21
 _BLOCK = 8 << 20
+_MOST_TASKS = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -77,13 +78,14 @@ def _cell(hashes: np.ndarray, cells: int) -> np.ndarray:
 class Groups:
     """The group of each cell of first words (-1: parted) and of first pairs, and over how many groups
     the third words of a pair cell are spread.  Groups from ``pairs`` on hold parts of first words, those
-    from ``thirds`` on also parts of pairs."""
+    from ``thirds`` on also parts of pairs; there are ``total``."""
 
     by_word: np.ndarray
     by_pair: np.ndarray
     spread: np.ndarray
     pairs: int
     thirds: int
+    total: int
 
     def of(self, suffixes: np.ndarray, hashes: np.ndarray) -> np.ndarray:
         first, second, third = (hashes[s] for s in suffixes)
@@ -111,7 +113,7 @@ def grouped(words: np.ndarray, pairs: np.ndarray, budget: int) -> Groups:
     spread = np.maximum(1, -(-pairs // budget))
     large = by_pair < 0
     by_pair[large] = n_pairs + np.cumsum(spread[large]) - spread[large]
-    return Groups(by_word, by_pair, spread, n_words, n_pairs)
+    return Groups(by_word, by_pair, spread, n_words, n_pairs, n_pairs + int(spread[large].sum()))
 
 
 def _sizes(texts: DataFrame, cells: int) -> tuple[dict[str, int], np.ndarray, np.ndarray]:
@@ -215,7 +217,9 @@ def _counted(dealt: DataFrame, groups: Groups, least: int) -> DataFrame:
         if parts:
             yield tree(current, parts)
 
-    trees = dealt.repartition("group").sortWithinPartitions("group", "lang").mapInArrow(build, "lang string, phrase binary, words int, f long")
+    # About one group a task, so that memory holds one whatever the size of the corpus.
+    tasks = min(_MOST_TASKS, max(groups.total, int(dealt.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    trees = dealt.repartition(tasks, "group").sortWithinPartitions("group", "lang").mapInArrow(build, "lang string, phrase binary, words int, f long")
     return (trees.groupBy("lang", F.col("phrase").cast("string").alias("phrase"), "words").agg(F.sum("f").alias("f")).where(F.col("f") >= least))
 
 
