@@ -413,14 +413,14 @@ def debug_report_files(spark: SparkSession, folder: str) -> DataFrame:
 def _stateful(run, spark: SparkSession, folder: str, *settings) -> DataFrame:
     """A stream over the responses in ``folder``, resumed where its last call stopped."""
     path, _ = find_export(spark, folder, "metric_responses")
-    work = state_dir(spark, run.__name__, path)
+    work = state_dir(spark, f"{run.__name__}/by_day", path)
     return run(spark, path, _exports(spark, folder).metric_listing, f"{work}/out", f"{work}/checkpoint", *settings)
 
 
 def merge_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the persistent sample table one collection day at a time."""
     ex = _exports(spark, folder)
-    work = state_dir(spark, "sample_table", find_export(spark, folder, "metric_responses")[0])
+    work = state_dir(spark, "samples_by_day", find_export(spark, folder, "metric_responses")[0])
     return backfill_sample_table(spark, ex.metric_responses, ex.metric_listing, work)
 
 

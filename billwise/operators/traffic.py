@@ -13,27 +13,39 @@ from billwise.functions.timebuckets import DAY_US, HOUR_US, MINUTE_US
 from billwise.operators.samples import SERIES, consumed_rows
 
 
-def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30) -> DataFrame:
-    """Runs of consumed minutes whose neighbours are less than ``gap_minutes`` apart.
+def traffic_sessions(metrics: DataFrame, gap_minutes: int = 30, key: list[str] = SERIES) -> DataFrame:
+    """Runs of consumed minutes of each ``key`` whose neighbours are less than ``gap_minutes`` apart.
 
     A gap flag from ``lag`` and a running sum of flags number the sessions inside each series'
     window partition; the series is already partitioned by resource, so no extra exchange.
     """
-    order = Window.partitionBy(*SERIES).orderBy("timestamp")
+    order = Window.partitionBy(*key).orderBy("timestamp")
     us = F.unix_micros("timestamp")
     gap = us - F.lag(us).over(order)
     starts = (consumed_rows(metrics)
-              .select(*SERIES, "timestamp", "unit",
+              .select(*key, "timestamp", "unit",
                       F.when(gap.isNull() | (gap >= F.lit(gap_minutes * MINUTE_US)), 1).otherwise(0).alias("new")))
     numbered = starts.withColumn("session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
-    return (numbered.groupBy(*SERIES, "session")
+    return (numbered.groupBy(*key, "session")
             .agg(F.min("timestamp").alias("session_start"),
                  F.max("timestamp").alias("last"), F.count("*").alias("minutes"), F.sum("unit").alias("units"))
-            .select(*SERIES, "session_start",
+            .select(*key, "session_start",
                     F.timestamp_micros(F.unix_micros("last") + F.lit(MINUTE_US)).alias("session_end"),
                     "minutes", "units"))
 
 
+def joined_sessions(parts: DataFrame, gap_minutes: int = 30) -> DataFrame:
+    """The sessions of each series, from those of its single days: neighbours that are less than
+    ``gap_minutes`` apart over midnight are one."""
+    order = Window.partitionBy(*SERIES).orderBy("session_start")
+    last = F.unix_micros(F.lag("session_end").over(order)) - MINUTE_US
+    new = F.coalesce(F.unix_micros("session_start") - last >= gap_minutes * MINUTE_US, F.lit(True)).cast("int")
+    numbered = parts.withColumn("new", new).withColumn("session", F.sum("new").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    return numbered.groupBy(*SERIES, "session").agg(
+        F.min("session_start").alias("session_start"), F.max("session_end").alias("session_end"),
+        F.sum("minutes").alias("minutes"), F.sum("units").alias("units")).drop("session")
+
+
 def _hour_of_day(column: str) -> Column:
     return F.floor(F.pmod(F.unix_micros(column), F.lit(DAY_US)) / F.lit(HOUR_US)).cast("int")
 
