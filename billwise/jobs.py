@@ -442,5 +442,5 @@ def streaming_traffic_sessions(spark: SparkSession, folder: str) -> DataFrame:
 
 def incremental_capacity_report(spark: SparkSession, folder: str) -> DataFrame:
     """Replay the exports day by day into the persistent advice table."""
-    work = state_dir(spark, "incremental_capacity_report", find_export(spark, folder, "metric_responses")[0])
+    work = state_dir(spark, "advice_by_account", find_export(spark, folder, "metric_responses")[0])
     return replay_by_day(spark, _exports(spark, folder), work, DEFAULT)
