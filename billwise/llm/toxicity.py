@@ -62,9 +62,9 @@ class Model:
         return score
 
 
-def learn(texts: list[bytes], labels: list[int], alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1,
+def learn(known: list[np.ndarray], labels: list[int], alpha: float = 1.0, beta: float = 1.0, l1: float = 3.0, l2: float = 0.1,
           passes: int = 6) -> Model:
-    """FTRL-proximal over the texts in the order given; a feature counts once a text."""
+    """FTRL-proximal over texts, given by their distinct features, in the order given."""
     z, n = np.zeros(BUCKETS + 1), np.zeros(BUCKETS + 1)
     penalty = np.full(BUCKETS + 1, l1)
     penalty[BUCKETS] = 0  # the bias
@@ -73,9 +73,9 @@ def learn(texts: list[bytes], labels: list[int], alpha: float = 1.0, beta: float
         pull = np.sign(z[at]) * np.maximum(np.abs(z[at]) - penalty[at], 0)
         return -pull / ((beta + np.sqrt(n[at])) / alpha + l2)
 
-    known = [np.append(np.unique(features(t)), BUCKETS) for t in texts]
     for _ in range(passes):
         for at, label in zip(known, labels):
+            at = np.append(at, BUCKETS)
             w = weights(at)
             gradient = 1 / (1 + np.exp(-np.clip(w.sum(), -35, 35))) - label
             rate = (np.sqrt(n[at] + gradient ** 2) - np.sqrt(n[at])) / alpha
@@ -86,30 +86,28 @@ def learn(texts: list[bytes], labels: list[int], alpha: float = 1.0, beta: float
     return Model(buckets, every[buckets], float(every[-1]))
 
 
-def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 24_000, shard_rows: int = 4_000,
+def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int = 12_000,
           id_col: str = "doc_id", text_col: str = "text") -> Model:
     """Learns from at most ``rows`` labelled documents.
 
-    They are dealt over tasks of about ``shard_rows`` by a hash of the id; each learns weights of its
-    own, and the weights are averaged.  Without labelled rows every text scores one half.
+    As each step of FTRL builds on the one before, one task learns from all of them, in the order of a hash
+    of the id.  Only the weights that are not zero reach the driver.  Without labelled rows every text
+    scores one half.
     """
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts, known = [], []
+        known, labels = [], []
         for batch in batches:
-            texts += batch.column(0).to_pylist()
-            known += batch.column(1).to_pylist()
-        if texts:
-            model = learn(texts, known)
-            yield pa.RecordBatch.from_arrays([pa.array(np.append(model.buckets, BUCKETS)), pa.array(np.append(model.weights, model.bias))], ["bucket", "weight"])
+            for text, label in zip(*(c.to_pylist() for c in batch.columns)):
+                known.append(np.unique(features(text)).astype(np.int32))
+                labels.append(label)
+        model = learn(known, labels)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(model.buckets, BUCKETS)), pa.array(np.append(model.weights, model.bias))], ["bucket", "weight"])
 
     sample = labelled_texts(docs, labels, label, rows, id_col, text_col)
-    shards = max(1, min(rows, labels.where(F.col(label).isNotNull()).count()) // shard_rows)
-    dealt = sample.repartition(shards, "doc_id").sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
-    found = (dealt.select(F.col("text").cast("binary"), "label").mapInArrow(fit, "bucket long, weight double")
-             .groupBy("bucket").agg(F.sum("weight").alias("weight"), F.count("*").alias("n")).toPandas().sort_values("bucket"))
-    trained = max(found["n"], default=1)  # every shard has a bias
-    buckets, weights = found["bucket"].to_numpy(), found["weight"].to_numpy() / trained
-    return Model(buckets[:-1], weights[:-1], float(weights[-1]) if len(weights) else 0.0)
+    in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
+    found = (in_order.select(F.col("text").cast("binary"), "label").mapInArrow(fit, "bucket long, weight double")
+             .toPandas().sort_values("bucket"))
+    return Model(found["bucket"].to_numpy()[:-1], found["weight"].to_numpy()[:-1], float(found["weight"].iloc[-1]))
 
 
 def score(model: Model, text: Column) -> Column:
