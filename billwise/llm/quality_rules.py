@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import sys
 from dataclasses import dataclass
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -80,6 +81,11 @@ def statistics(text: Column) -> Column:
     return F.arrow_udf(run, ", ".join(f"{c} long" for c in COUNTS)).asNondeterministic()(text)
 
 
+#: The fixed limits: fewest words, and the highest percentage of them in repeated windows.
+LEAST_WORDS, MOST_REPEATED = 20, 30
+FAILED = "{s}.n_words < {least_words} OR 100 * {s}.n_repeat_words > {most_repeated} * {s}.n_words"
+
+
 @dataclass(frozen=True)
 class Rule:
     """Documents for which every condition (feature, above or not, threshold) holds are rejected."""
@@ -120,9 +126,19 @@ def _precision(rule: Rule, table: dict[str, np.ndarray], bad: np.ndarray) -> flo
     return (bad[got].sum() + 1) / (got.sum() + 2)
 
 
+def _by_chance(covered: int, hits: int, share: float) -> float:
+    """The probability of at least ``hits`` bad rows among those covered, if a rule took rows at random."""
+    return sum(comb(covered, k) * share ** k * (1 - share) ** (covered - k) for k in range(hits, min(covered, hits + 200) + 1))
+
+
 def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, precision: float = 0.95, most_rules: int = 12,
-                most_conditions: int = 4) -> list[Rule]:
-    """An ordered decision list that rejects ``bad`` rows; empty if no precise rule is found."""
+                most_conditions: int = 4, chance: float = 0.001) -> list[Rule]:
+    """An ordered decision list that rejects ``bad`` rows; empty if no precise rule is found.
+
+    A rule is grown on two thirds of the rows and pruned on the others.  There the share of bad rows among
+    those that it covers must be ``precision``, and so many of them must be bad that a random choice would
+    do as well with a probability of at most ``chance``.  So a few rows are enough where bad ones are rare.
+    """
     rules: list[Rule] = []
     if not len(bad):
         return rules
@@ -141,7 +157,9 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, precision: float
         if not shorter:
             break
         rule = max(shorter, key=lambda r: (_precision(r, *prune), -len(r.conditions)))
-        if _precision(rule, *prune) < precision:
+        covered = rule.covers(prune[0])
+        n, hits = int(covered.sum()), int(prune[1][covered].sum())
+        if not n or hits < precision * n or _by_chance(min(n, 100), min(n, 100) * hits // n, float(prune[1].mean())) > chance:
             break
         rules.append(rule)
         left &= ~rule.covers(table)
@@ -150,10 +168,13 @@ def learn_rules(table: dict[str, np.ndarray], bad: np.ndarray, precision: float
 
 def train_rules(docs: DataFrame, labels: DataFrame, label: str = "quality", rows: int = 20_000,
                 id_col: str = "doc_id", text_col: str = "text", **limits) -> list[Rule]:
-    """Learns from the statistics of at most ``rows`` labelled documents; label 0 is to be rejected."""
+    """Learns from the statistics of at most ``rows`` labelled documents; label 0 is to be rejected.
+
+    Those that fail the fixed limits are left out, as no rule has to find them.
+    """
     sample = labelled_texts(docs, labels, label, rows, id_col, text_col)
     counted = sample.select("doc_id", "label", statistics(F.col("text")).alias("s"))
-    found = (counted.selectExpr("doc_id", "label", *(f"{e.format(s='s')} AS {name}" for name, e in FEATURES.items()))
+    found = (counted.where(f"NOT ({FAILED.format(s='s', least_words=LEAST_WORDS, most_repeated=MOST_REPEATED)})").selectExpr("doc_id", "label", *(f"{e.format(s='s')} AS {name}" for name, e in FEATURES.items()))
              .toPandas().sort_values("doc_id"))
     return learn_rules({name: found[name].to_numpy(float) for name in FEATURES}, found["label"].to_numpy() == 0, **limits)
 
@@ -166,7 +187,8 @@ def decision(rules: list[Rule], stats: str) -> Column:
     return out.otherwise(F.lit(True))
 
 
-def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text", least_words: int = 20, most_repeated: int = 30) -> DataFrame:
+def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text", least_words: int = LEAST_WORDS,
+          most_repeated: int = MOST_REPEATED) -> DataFrame:
     """``docs`` with a struct ``verdict``: the counts in ``COUNTS``, ``base_failed`` and ``kept``.
 
     A document fails the fixed limits if it has fewer than ``least_words`` words, or more than
@@ -175,7 +197,7 @@ def judge(docs: DataFrame, rules: list[Rule], text_col: str = "text", least_word
     """
     docs = docs.drop("verdict")
     stats = unused(docs, "_stats")
-    failed = F.expr(f"{stats}.n_words < {least_words} OR 100 * {stats}.n_repeat_words > {most_repeated} * {stats}.n_words")
+    failed = F.expr(FAILED.format(s=stats, least_words=least_words, most_repeated=most_repeated))
     return (docs.withColumn(stats, statistics(F.col(text_col)))
             .select(*docs.columns, F.struct(f"{stats}.*", failed.alias("base_failed"), (~failed & decision(rules, stats)).alias("kept")).alias("verdict")))
 

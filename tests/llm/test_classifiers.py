@@ -75,6 +75,45 @@ def test_nothing_to_learn_gives_no_rule(spark, tables):
     assert train_rules(docs, labels.limit(0)) == []
 
 
+def test_few_labels_give_a_rule():
+    rnd = np.random.default_rng(7)
+    bad = np.arange(240) % 13 == 0  # 19 rows
+    table = {"signs": np.where(bad, rnd.uniform(0.2, 1, 240), rnd.uniform(0, 0.1, 240)), "noise": rnd.uniform(0, 1, 240)}
+    rule, = learn_rules(table, bad)
+    assert (rule.covers(table) == bad).all()
+    assert learn_rules({"noise": table["noise"]}, bad) == []
+
+
+def test_limits_leave_nothing_to_learn(spark):
+    docs = spark.createDataFrame([(i, "word " * (5 if i % 3 == 0 else 3 + i)) for i in range(90)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 3 != 0)) for i in range(90)], "doc_id long, quality int")
+    assert train_rules(docs, labels) == []  # all bad ones fail the fixed limits
+
+
+def test_weights_equal_plain_ftrl():
+    """The update by its definition, one coordinate at a time."""
+    rnd = random.Random(4)
+    texts = [sorted(rnd.sample(range(12), 4)) for _ in range(40)]
+    labels = [int(3 in t) for t in texts]
+    alpha, beta, l1, l2 = 0.5, 1.0, 0.2, 0.1
+    z, n, bias = Counter(), Counter(), "bias"
+
+    def weight(i):
+        penalty = 0 if i == bias else l1
+        return 0.0 if abs(z[i]) <= penalty else -(z[i] - np.sign(z[i]) * penalty) / ((beta + n[i] ** 0.5) / alpha + l2)
+
+    for _ in range(3):
+        for at, label in zip(texts, labels):
+            w = {i: weight(i) for i in [*at, bias]}
+            g = 1 / (1 + np.exp(-sum(w.values()))) - label
+            for i in w:
+                z[i] += g - ((n[i] + g * g) ** 0.5 - n[i] ** 0.5) / alpha * w[i]
+                n[i] += g * g
+    model = toxicity.learn([np.array(t) for t in texts], labels, alpha, beta, l1, l2, passes=3)
+    assert dict(zip(model.buckets.tolist(), model.weights)) == pytest.approx({i: weight(i) for i in range(12) if weight(i)})
+    assert model.bias == pytest.approx(weight(bias)) and len(model.buckets) < 12
+
+
 @pytest.mark.parametrize("module,label", [(toxicity, 3), (quality_model, 2)])
 def test_scores_tell_held_out_documents_apart(spark, tables, module, label):
     docs, labels, truth = tables[0], tables[1], tables[label]
