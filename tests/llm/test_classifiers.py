@@ -95,7 +95,7 @@ def test_weights_equal_plain_ftrl():
     rnd = random.Random(4)
     texts = [sorted(rnd.sample(range(12), 4)) for _ in range(40)]
     labels = [int(3 in t) for t in texts]
-    alpha, beta, l1, l2 = 0.5, 1.0, 0.2, 0.1
+    alpha, beta, l1, l2 = 0.5, 1.0, 1.5, 0.1
     z, n, bias = Counter(), Counter(), "bias"
 
     def weight(i):
