@@ -10,8 +10,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from billwise.config import AdvisorConfig, CONSUMED_READ, CONSUMED_WRITE, Price, price_list
-from billwise.operators import advice, capacity, catalog, costs, fleet, health, planning, samples, schedules, traffic
-from billwise.plans import report
+from billwise.operators import advice, capacity, catalog, costs, fleet, health, planning, renames, samples, schedules, traffic
+from billwise.plans import rate_summaries, report
 from billwise.plans.advisor import run_advisor
 from billwise.plans.incremental import replay_by_day
 from billwise.plans.sample_table import backfill_sample_table
@@ -226,6 +226,10 @@ def costs_by_price_period(spark: SparkSession, folder: str) -> DataFrame:
     return costs.costs_by_price_period(_metrics(spark, folder), PRICES, DEFAULT)
 
 
+def renamed_resources(spark: SparkSession, folder: str) -> DataFrame:
+    return renames.renamed_resources(_metrics(spark, folder), DEFAULT)
+
+
 def actual_capacity_changes(spark: SparkSession, folder: str) -> DataFrame:
     return fleet.actual_capacity_changes(costs.hourly_provisioned(_metrics(spark, folder)))
 
@@ -371,6 +375,15 @@ def tune_autoscaling_settings(spark: SparkSession, folder: str) -> DataFrame:
     return planning.tune_autoscaling_settings(sweep, DEFAULT)
 
 
+def change_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The plan of changes, written as CSV and read back."""
+    ex = _exports(spark, folder)
+    plan = planning.change_plan(tune_autoscaling_settings(spark, folder), advice.resource_totals(_hourly(ex)), catalog.expand_resources(ex.table_descriptors))
+    out = f"{job_dir(spark, 'change_plan')}/change_plan.csv"
+    write_csv(plan, out)
+    return read_csv(spark, out, plan.schema)
+
+
 def validate_simulation(spark: SparkSession, folder: str) -> DataFrame:
     return planning.validate_simulation(_metrics(spark, folder), _catalog(_exports(spark, folder)), DEFAULT)
 
@@ -417,6 +430,14 @@ def _stateful(run, spark: SparkSession, folder: str, *settings) -> DataFrame:
     return run(spark, path, _exports(spark, folder).metric_listing, f"{work}/out", f"{work}/checkpoint", *settings)
 
 
+def rolling_rate_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly percentiles from a table of daily summaries, here filled with all days of the window at once."""
+    ex, table = _exports(spark, folder), job_dir(spark, "rate_summaries")
+    days = [(DEFAULT.window_start + timedelta(days=d)).date() for d in range(DEFAULT.lookback_days)]
+    rate_summaries.add_days(spark, ex.metric_responses, ex.metric_listing, table, days)
+    return rate_summaries.rolling_rate_percentiles(spark, table, DEFAULT)
+
+
 def merge_metric_samples(spark: SparkSession, folder: str) -> DataFrame:
     """Backfill the persistent sample table one collection day at a time."""
     ex = _exports(spark, folder)

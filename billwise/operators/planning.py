@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from math import floor
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from billwise.config import AdvisorConfig, CONSUMED_READ, CONSUMED_WRITE, PROVISIONED_READ, PROVISIONED_WRITE
-from billwise.functions import consumed_to_provisioned, hour_price, request_price
+from billwise.functions import base_table_name, consumed_to_provisioned, hour_price, request_price
 from billwise.operators.advice import TOTAL_KEY, recommended_cost_expr, recommended_mode_expr, with_current_mode
 from billwise.operators.capacity import OWN_SETTINGS, estimates_with_provisioned
 from billwise.operators.costs import hours_of_estimates
@@ -60,6 +60,33 @@ def tune_autoscaling_settings(sweep: DataFrame, config: AdvisorConfig, most_over
                          F.col("best.over_share").alias("over_share"), (F.col("best.over_share") <= most_over).alias("within_limit"))
 
 
+def change_plan(tuned: DataFrame, totals: DataFrame, resources: DataFrame, least_saving: float = 0.15) -> DataFrame:
+    """What to change on each table: billing mode and autoscaling settings, decided together.
+
+    ``tuned`` is ``tune_autoscaling_settings``, ``totals`` ``resource_totals`` and ``resources``
+    ``expand_resources``.  A table, with all of its indexes, goes on demand if that costs no more than the
+    tuned settings, or if these could not cover the traffic of all its resources.  It is left as it is
+    unless the change saves more than the share ``least_saving``.
+    """
+    costs = totals.groupBy("account_id", "region", F.col("index_name").alias("name")).agg(
+        F.sum("ondemand_cost").alias("ondemand"), F.sum("current_provisioned_cost").alias("provisioned"))
+    tables = resources.where(F.col("index_name").isNull()).select("account_id", "region", F.col("table_name").alias("base_table_name"), "throughput_mode")
+    now = F.when(F.col("throughput_mode") == "Provisioned", F.col("provisioned")).otherwise(F.col("ondemand"))
+    rows = (tuned.join(costs, RESOURCE).withColumn("base_table_name", base_table_name("name"))
+            .join(tables, ["account_id", "region", "base_table_name"]).withColumn("now", now))
+    table = Window.partitionBy("account_id", "region", "base_table_name")
+    now_all, ondemand_all, tuned_all = (F.sum(c).over(table) for c in ("now", "ondemand", "cost"))
+    ondemand = (ondemand_all <= tuned_all) | ~F.min("within_limit").over(table)
+    best = F.when(ondemand, ondemand_all).otherwise(tuned_all)
+    worth = F.coalesce(F.try_divide(now_all - best, now_all) > least_saving, F.lit(False))
+    decided = rows.withColumn("action", F.when(~worth, F.lit("keep")).when(ondemand, F.lit("ondemand")).otherwise(F.lit("provisioned")))
+    action = F.col("action")
+    return decided.select(
+        "account_id", "region", "base_table_name", "name", "action", F.when(action == "provisioned", F.col("utilization")).alias("new_utilization"),
+        F.when(action == "provisioned", F.col("min_capacity")).alias("new_min_capacity"), F.col("now").alias("current_cost"),
+        F.when(action == "keep", F.col("now")).when(action == "ondemand", F.col("ondemand")).otherwise(F.col("cost")).alias("planned_cost"))
+
+
 def own_settings(catalog: DataFrame) -> DataFrame:
     """Utilization and minimum of both directions, for resources that have exactly one usable
     autoscaling target for each."""
