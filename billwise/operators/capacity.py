@@ -205,9 +205,10 @@ def estimates_with_provisioned(metrics: DataFrame, config: AdvisorConfig, own: D
     own_group = F.when(F.col("is_consumed"), F.lit("")).otherwise(F.col("metric_name"))
     grouped = (rows.groupBy(*RESOURCE, *extra, "step", own_group.alias("group"))
                .agg(*_side("read", CONSUMED_READ, _PAIR_FIELDS), *_side("write", CONSUMED_WRITE, _PAIR_FIELDS),
-                    F.max(F.when(prov, F.col("metric_name"))).alias("prov_metric"),
                     F.max(F.when(prov, F.col("timestamp"))).alias("prov_timestamp"),
-                    F.max(F.when(prov, F.col("unit"))).alias("prov_unit")))
+                    F.max(F.when(prov, F.col("unit"))).alias("prov_unit"))
+               # From the group key: a maximum of texts would make Spark sort all steps.
+               .withColumn("prov_metric", F.nullif("group", F.lit(""))))
     kept = grouped.where((F.col("read_timestamp").isNotNull() & F.col("write_timestamp").isNotNull())
                          | F.col("prov_metric").isNotNull())
     ts = F.col("read_timestamp")

@@ -42,6 +42,11 @@ def test_estimate_has_one_python_stage_and_one_metric_shuffle(spark, folder):
     assert not [k for k, _ in shuffles if "timestamp" in k or "metric_name" in k or "step" in k]
 
 
+def test_paired_steps_are_hashed_not_sorted(spark, folder):
+    plan = plan_of(jobs.hourly_costs(spark, folder))
+    assert "step#" in plan and not [line for line in plan.splitlines() if "SortAggregate" in line and "step#" in line]
+
+
 def test_summary_scans_responses_once(spark, folder):
     df = jobs.recommend_billing_mode(spark, folder)
     df.collect()
