@@ -5,10 +5,11 @@ encoding, and a sequence of tokens is an encoding exactly if each two neighbours
 bytes of both gives the two tokens again.  So the encoding of a prefix is the encoding of a shorter
 prefix and one token that may follow it.
 
-A state of the transducer holds the prefixes that a token could still continue from: their tokens
-that are not written yet, and the bytes read since.  As soon as all of them agree on a token, it is
-written, so the lookahead is at most the longest token.  States and transitions are made when a text
-first needs them and kept for the rest of the task.
+A state of the transducer holds the prefixes that a token could still continue from: the last token
+of each, and the bytes read since.  A transition says which token ends at the byte.  A token is
+written as soon as the encodings of all these prefixes agree on it; they differ only in the last
+bytes.  States and transitions are made when a text first needs them and kept for the rest of the
+task.  Short pieces step side by side through arrays of the known transitions.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 START = -1
 _NEVER = 1 << 40
-_BYTE = [bytes((i,)) for i in range(256)]
+_LOW = (1 << 32) - 1  # two numbers are kept as one: high << 32 | low
 
 
 def read_ranks(path: str) -> bytes:
@@ -55,21 +56,35 @@ class Transducer:
     At most ``most`` states are kept; beyond that they start anew.
     """
 
-    def __init__(self, ranks: bytes, most: int = 150_000):
+    def __init__(self, ranks: bytes, most: int = 400_000):
         self.token = tokens(ranks)
         self.rank = {token: rank for rank, token in self.token.items()}
-        self.open = {token[:i] for token in self.rank for i in range(1, len(token))}
+        self.size = np.zeros(max(self.token) + 1, np.int64)
+        self.size[list(self.token)] = list(map(len, self.token.values()))
+        self.child: dict[int, int] = {}  # the tree of all tokens, by node and byte
+        self.ends, self.depth, self.inner = [-1], [0], {0}  # the token that ends at a node, its length, and nodes with children
+        for rank, token in self.token.items():
+            node = 0
+            for byte in token:
+                self.inner.add(node)
+                below = self.child.setdefault(node << 8 | byte, len(self.ends))
+                if below == len(self.ends):
+                    self.ends.append(-1)
+                    self.depth.append(self.depth[node] + 1)
+                node = below
+            self.ends[node] = rank
         self.most = most
         self.left: dict[int, list] = {}
         self.right: dict[int, list] = {}
-        self.fits: dict[tuple[int, int], bool] = {}
+        self.fits: dict[int, bool] = {}  # by two tokens
         self._forget()
 
     def _forget(self) -> None:
         self.fits.clear()
-        self.number = {(((START,), b""),): 0}
-        self.states = [(((START,), b""),)]
-        self.moves: dict[int, tuple[int, tuple[int, ...]]] = {}  # by state and byte
+        self.states = [(START << 32,)]  # of each prefix: its last token, and the node of the bytes since
+        self.number = {self.states[0]: 0}
+        self.moves: dict[int, int] = {}  # by state and byte: the next state, and the token that ends here
+        self.known = self.known_moves = np.zeros(0, np.int64)
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two parts whose merge makes the token: what lower-ranked merges leave of it."""
@@ -106,57 +121,108 @@ class Transducer:
                     return False
         return True
 
-    def _step(self, state: int, byte: int) -> tuple[int, tuple[int, ...]]:
-        """Makes the transition: the next state, and the tokens that are certain now."""
-        after, whole, one = [], None, _BYTE[byte]
-        for tokens, since in self.states[state]:
-            since += one
-            if whole is None and (rank := self.rank.get(since)) is not None:
-                pair = tokens[-1], rank
+    def _step(self, key: int) -> int:
+        """Makes the transition for a state and a byte."""
+        after, whole, byte = [], -1, key & 255
+        for prefix in self.states[key >> 8]:
+            node = self.child.get((prefix & _LOW) << 8 | byte)
+            if node is None:
+                continue
+            rank = self.ends[node]
+            if whole < 0 <= rank:
+                pair = prefix & ~_LOW | rank
                 fits = self.fits.get(pair)
                 if fits is None:
-                    fits = self.fits[pair] = self.follows(*pair)
+                    fits = self.fits[pair] = self.follows(prefix >> 32, rank)
                 if fits:
-                    whole = (*tokens, rank)
-            if since in self.open:
-                after.append((tokens, since))
-        sure = len(whole)
-        for tokens, _ in after:
-            sure = min(sure, len(tokens))
-            while tokens[:sure] != whole[:sure]:
-                sure -= 1
-        after.append((whole, b""))
-        key = tuple(after) if sure == 1 else tuple([(t[sure - 1:], since) for t, since in after])
-        after = self.number.get(key)
-        if after is None:
-            after = self.number[key] = len(self.states)
-            self.states.append(key)
-        self.moves[state << 8 | byte] = made = after, whole[1:sure]
+                    whole = rank
+            if node in self.inner:
+                after.append(prefix & ~_LOW | node)
+        state = (*after, whole << 32)
+        number = self.number.setdefault(state, len(self.states))
+        if number == len(self.states):
+            self.states.append(state)
+        self.moves[key] = made = number << 32 | whole
         return made
 
-    def encode(self, piece: bytes) -> list[int]:
+    def encode(self, piece: bytes, block: int = 4096) -> Iterator[int]:
+        """The tokens of one piece, however long; what is certain is written after each block."""
         if len(self.states) > self.most:
             self._forget()
-        state, out, moves = 0, [], self.moves
-        for byte in piece:
-            state, sure = moves.get(state << 8 | byte) or self._step(state, byte)
-            if sure:
-                out += sure
-        out += self.states[state][-1][0][1:]
-        return out
-
-
-class _Pieces(dict):
-    """Encoded pieces as 32-bit ids, ``most`` at a time."""
+        state, last, moves = 0, [], self.moves
+        for start in range(0, len(piece), block):
+            for byte in piece[start:start + block]:
+                move = moves.get(state << 8 | byte) or self._step(state << 8 | byte)
+                state = move >> 32
+                last.append(move & _LOW)
+            ends = {len(last)}
+            if start + block < len(piece):
+                ends |= {len(last) - self.depth[prefix & _LOW] for prefix in self.states[state]}
+            while len(ends) > 1:  # back to where all encodings agree
+                ends.remove(end := max(ends))
+                ends.add(end - len(self.token[last[end - 1]]))
+            sure, out = ends.pop(), []
+            at = sure
+            while at:
+                out.append(last[at - 1])
+                at -= len(self.token[out[-1]])
+            yield from reversed(out)
+            del last[:sure]
+
+    def _next(self, keys: np.ndarray) -> np.ndarray:
+        """The transitions for states and bytes."""
+        at = np.searchsorted(self.known, keys)
+        at[at == len(self.known)] = 0
+        found = self.known[at] == keys if len(self.known) else np.zeros(len(keys), bool)
+        moves = self.known_moves[at] if len(self.known) else np.zeros(len(keys), np.int64)
+        new = np.flatnonzero(~found)
+        moves[new] = [self.moves.get(key) or self._step(key) for key in keys[new].tolist()]
+        return moves
+
+    def encode_all(self, pieces: list[bytes], short: int = 64) -> list[bytes]:
+        """The tokens of many pieces as 32-bit numbers; those of at most ``short`` bytes go side by side."""
+        if len(self.states) > self.most:
+            self._forget()
+        if len(self.moves) > 1.1 * len(self.known):
+            known, moves = (np.fromiter(x, np.int64, len(self.moves)) for x in (self.moves.keys(), self.moves.values()))
+            order = np.argsort(known)
+            self.known, self.known_moves = known[order], moves[order]
+        few = [piece for piece in pieces if len(piece) <= short]
+        text = np.frombuffer(b"".join(few), np.uint8)
+        size = np.fromiter(map(len, few), np.int64, len(few))
+        ends = np.cumsum(size)
+        longest = np.argsort(-size, kind="stable")
+        start, left = (ends - size)[longest], np.searchsorted(-size[longest], -np.arange(short))
+        state, last = np.zeros(len(few), np.int64), np.zeros(len(text), np.int64)
+        for i, n in enumerate(left.tolist()):  # n pieces have more than i bytes
+            at = start[:n] + i
+            moves = self._next(state[:n] << 8 | text[at])
+            state[:n], last[at] = moves >> 32, moves & _LOW
+        written, at, start = np.zeros(len(text) + 1, np.int64), ends, ends - size
+        while len(at):  # back from the end, a token at a time
+            more = at > start
+            at, start = at[more], start[more]
+            written[at] = 1
+            at = at - self.size[last[at - 1]]
+        ids, to = last[written[1:] > 0].astype(np.int32).tobytes(), (4 * np.cumsum(written))[np.append(0, ends)].tolist()
+        side_by_side = map(ids.__getitem__, map(slice, to, to[1:]))
+        return [next(side_by_side) if len(piece) <= short else array("i", self.encode(piece)).tobytes() for piece in pieces]
+
+
+class _Pieces:
+    """Encoded pieces as 32-bit ids, about ``most`` at a time."""
 
     def __init__(self, coder: Transducer, most: int = 300_000):
         self.coder, self.most = coder, most
+        self.known: dict[str, bytes] = {}
 
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) > self.most:
-            self.clear()
-        known = self[piece] = array("i", self.coder.encode(piece.encode())).tobytes()
-        return known
+    def encode(self, texts: list[list[str]]) -> list[bytes]:
+        """The ids of texts that are cut into pieces."""
+        if len(self.known) > self.most:
+            self.known.clear()
+        new = list(set().union(*texts).difference(self.known))
+        self.known.update(zip(new, self.coder.encode_all([piece.encode() for piece in new])))
+        return [b"".join(map(self.known.__getitem__, pieces)) for pieces in texts]
 
 
 def kept_pieces(ranks: bytes) -> _Pieces:
@@ -172,10 +238,24 @@ def kept_pieces(ranks: bytes) -> _Pieces:
     return kept[name]
 
 
-def encoder(ranks: bytes, split: str = SPLIT):
-    """A function from a text to its token ids, as 32-bit numbers."""
+def encoder(ranks: bytes, split: str = SPLIT, most: int = 2_000_000):
+    """A function from texts to their token ids, as 32-bit numbers.
+
+    Texts are cut and encoded together up to ``most`` characters; a longer text is alone.
+    """
     pieces, cut = kept_pieces(ranks), regex.compile(split)
-    return lambda text: b"".join(map(pieces.__getitem__, cut.findall(text)))
+
+    def encode(texts: Iterable[str]) -> list[bytes]:
+        out, some, size = [], [], 0
+        for text in texts:
+            if some and size + len(text) > most:
+                out += pieces.encode(some)
+                some, size = [], 0
+            some.append(cut.findall(text))
+            size += len(text)
+        return out + pieces.encode(some)
+
+    return encode
 
 
 def stream_decode(chunks: Iterable[bytes]) -> Iterator[str]:
@@ -202,7 +282,7 @@ def lists_of_ids(encoded: list[bytes]) -> pa.ListArray:
 def _coder(ranks: bytes, split: str):
     """A function from an Arrow column of texts to one of id lists."""
     code = encoder(ranks, split)
-    return lambda texts: in_parts(lambda part: lists_of_ids([code(t or "") for t in part.to_pylist()]), texts)
+    return lambda texts: in_parts(lambda part: lists_of_ids(code(t or "" for t in part.to_pylist())), texts)
 
 
 def _decoder(token: dict[int, bytes], chunk: int):

@@ -29,15 +29,19 @@ def test_ids_match_the_library(name):
     ranks = read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], name))
     library = tiktoken.Encoding("own", pat_str=SPLIT, mergeable_ranks=Transducer(ranks).rank, special_tokens={})
     code = encoder(ranks)
-    for text in texts(1, 4000) + ["a" * 3000, " " * 2000 + "x", "ab" * 2000, "🤷" * 500]:
-        assert np.frombuffer(code(text), "i4").tolist() == library.encode_ordinary(text), text[:50]
+    many = texts(1, 4000) + ["a" * 9000, " " * 2000 + "x", "ab" * 5000, "🤷" * 500, ""]
+    for text, ids in zip(many, code(many), strict=True):
+        assert np.frombuffer(ids, "i4").tolist() == library.encode_ordinary(text), text[:50]
+    assert code([]) == []
 
 
 def test_forgetting_states_changes_nothing(vocabulary):
     ranks = read_ranks(vocabulary)
     forgetful, coder = Transducer(ranks, most=50), Transducer(ranks)
     for text in texts(2, 500, 8):
-        assert forgetful.encode(text.encode()) == coder.encode(text.encode())
+        ids = list(coder.encode(text.encode()))
+        assert list(forgetful.encode(text.encode())) == list(coder.encode(text.encode(), block=3)) == ids
+        assert [np.frombuffer(x, "i4").tolist() for x in forgetful.encode_all([text.encode()])] == [ids]
 
 
 def test_columns_round_trip(spark, documents, vocabulary, reference):
