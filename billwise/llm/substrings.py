@@ -8,8 +8,8 @@ windows are sorted, and equal ones end up side by side.
 
 What moves is kept small in three steps: hashes of runs show which minimisers occur in several
 documents; a run that another document has as a whole is settled by its hash; only different runs
-of one minimiser need their words compared.  A minimiser with very many different runs would fill a
-task, so the windows of those runs travel one by one as digests, which Spark aggregates and joins.
+of one minimiser need their words compared.  A minimiser whose different runs have very many windows would
+fill a task, so the windows of those runs travel one by one as digests, which Spark aggregates and joins.
 """
 
 from __future__ import annotations
@@ -154,13 +154,14 @@ def _digests(texts: DataFrame, window: int, group: int) -> DataFrame:
 def _repeats(texts: DataFrame, window: int, group: int, crowd: int) -> DataFrame:
     """``doc_id, first, until``: windows, as ranges, that also start in a smaller document."""
     pieces = stored(_run_table(texts, window, group), "runs")
-    owners = stored(pieces.groupBy("key", "run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last")), "owners")
-    whole = (pieces.join(owners.where("owner < last").drop("last"), ["key", "run"]).where("owner < doc_id")
+    owners = stored(pieces.groupBy("key", "run").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
+                                                      F.max(F.col("until") - F.col("first")).alias("windows")), "owners")
+    whole = (pieces.join(owners.where("owner < last").select("key", "run", "owner"), ["key", "run"]).where("owner < doc_id")
              .select("doc_id", "first", "until"))
 
-    mixed = (owners.groupBy("key").agg(F.count("*").alias("runs"), F.min("owner").alias("low"), F.max("owner").alias("high"))
-             .where("low < high").select("key", "runs"))
-    asked = (owners.join(mixed, "key").groupBy(F.col("owner").alias("doc_id"), (F.col("runs") > crowd).alias("crowded"))
+    mixed = (owners.groupBy("key").agg(F.sum("windows").alias("windows"), F.min("owner").alias("low"), F.max("owner").alias("high"))
+             .where("low < high").select("key", (F.col("windows") > crowd).alias("crowded")))
+    asked = (owners.join(mixed, "key").groupBy(F.col("owner").alias("doc_id"), "crowded")
              .agg(F.collect_set("key").alias("keys")))
     asked = stored(asked, "asked")
 
@@ -188,15 +189,16 @@ def cut_words(text: bytes, first: list[int], until: list[int], window: int) -> t
 
 
 def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", window: int = WINDOW,
-                   group: int = GROUP, crowd: int = 20_000) -> DataFrame:
+                   group: int = GROUP, crowd: int = 100_000) -> DataFrame:
     """``docs`` with every word removed from the text that lies in a window of ``window`` words which
     also starts in a document with a smaller id.
 
     Words are runs of anything but ASCII white space and are compared unchanged; windows are judged
     on the input.  White space before the first word and after kept words stays.  All columns are
     kept, and ``n_removed`` (long) is added, in place of any column of that name.  Texts that lose
-    nothing, null texts and documents without an id come back unchanged.  ``crowd`` is the number of
-    different runs of one minimiser from which windows are compared by digests.
+    nothing, null texts and documents without an id come back unchanged.  Ids must be
+    unique: rows that share one also share their cuts.  ``crowd`` is the number of windows in the
+    different runs of one minimiser beyond which they are compared by digests.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")).where("doc_id IS NOT NULL AND text IS NOT NULL")
     ranges = (_repeats(texts, window, group, crowd).groupBy("doc_id")

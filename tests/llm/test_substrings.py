@@ -65,3 +65,10 @@ def test_clashing_columns_and_empty_table(spark, documents):
     assert sorted(got.columns) == sorted(docs.columns)
     assert [r.n_removed for r in got.orderBy("doc_id").collect()] == [0, 60]
     assert remove_repeats(documents([])).count() == 0
+
+
+def test_many_texts_of_one_word(spark, documents):
+    rows = [(i, "word " * (60 + 7 * i % 500)) for i in range(60)]
+    want = slow(rows, 50)
+    got = remove_repeats(documents(rows), crowd=2_000).collect()
+    assert {r.doc_id: (r.n_removed, r.text.split()) for r in got} == want
