@@ -56,7 +56,7 @@ class Transducer:
     At most ``most`` states are kept; beyond that they start anew.
     """
 
-    def __init__(self, ranks: bytes, most: int = 400_000):
+    def __init__(self, ranks: bytes, most: int = 250_000):
         self.token = tokens(ranks)
         self.rank = {token: rank for rank, token in self.token.items()}
         self.size = np.zeros(max(self.token) + 1, np.int64)
@@ -212,7 +212,7 @@ class Transducer:
 class _Pieces:
     """Encoded pieces as 32-bit ids, about ``most`` at a time."""
 
-    def __init__(self, coder: Transducer, most: int = 300_000):
+    def __init__(self, coder: Transducer, most: int = 200_000):
         self.coder, self.most = coder, most
         self.known: dict[str, bytes] = {}
 
@@ -238,7 +238,7 @@ def kept_pieces(ranks: bytes) -> _Pieces:
     return kept[name]
 
 
-def encoder(ranks: bytes, split: str = SPLIT, most: int = 2_000_000):
+def encoder(ranks: bytes, split: str = SPLIT, most: int = 1_000_000):
     """A function from texts to their token ids, as 32-bit numbers.
 
     Texts are cut and encoded together up to ``most`` characters; a longer text is alone.
