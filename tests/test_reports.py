@@ -100,3 +100,30 @@ def test_patterns_and_forecast(spark):
     assert len(got) == 3 * 24
     assert {(n, ts.hour): v[1] for (n, ts), v in got.items() if v[1]} == {("t", 5): 20.0, ("t", 6): 1.0}
     assert {r.name: r.pattern for r in traffic.traffic_pattern_classes(metrics, CONFIG).collect()} == {"t": "sparse", "old": "sparse", "zero": "idle"}
+
+
+def test_table_and_index_reports(spark):
+    hours = spark.createDataFrame([(ACCOUNT, REGION, n, c) for n, c in [("t", 1.0), ("t", 2.0), ("t:i", 1.0), ("free", 0.0)]],
+                                  "account_id string, region string, name string, ondemand_cost double")
+    assert by(fleet.index_cost_share(hours), "name") == {"t": ("t", 3.0, 0.75), "t:i": ("t", 1.0, 0.25), "free": ("free", 0.0, None)}
+    tables, *_ = frames_of(spark, [descriptor("t", read_units=4, write_units=7)])
+    provisioned = spark.createDataFrame([(ACCOUNT, REGION, n, PROVISIONED_READ, u) for n, u in [("t", 3.0), ("t", 6.0), ("t:i", 90.0)]],
+                                        "account_id string, region string, name string, metric_name string, provisioned_unit double")
+    assert by(fleet.configured_vs_observed_capacity(tables, provisioned), "direction") == {"read": ("t", 4, 4.5, 2), "write": ("t", 7, None, 0)}
+
+
+def test_rate_percentiles(spark):
+    rates = spark.createDataFrame([(ACCOUNT, REGION, "t", CONSUMED_READ, float(i)) for i in range(1, 101)],
+                                  "account_id string, region string, name string, metric_name string, unitps double")
+    assert by(fleet.approx_rate_percentiles(rates), "name") == {"t": (CONSUMED_READ, 100, 50.0, 90.0, 99.0)}
+
+
+def test_switches_to_on_demand_inside_the_window(spark):
+    def switched(name, when):
+        row = list(descriptor(name, "PAY_PER_REQUEST"))
+        row[5] = ("PAY_PER_REQUEST", when)
+        return tuple(row)
+
+    inside = CONFIG.window_end - timedelta(days=2)
+    tables, *_ = frames_of(spark, [switched("now", inside), switched("before", CONFIG.window_start - MINUTE), switched("never", None), descriptor("t")])
+    assert by(fleet.billing_mode_switches(tables, CONFIG), "table_name") == {"now": (naive(inside),)}
