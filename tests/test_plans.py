@@ -54,3 +54,12 @@ def test_summary_scans_responses_once(spark, folder):
     final = text.split("== Initial Plan ==")[0]
     assert final.count("FlatMapGroupsInPandas") == 1
     assert len(re.findall(r"FileScan parquet [^\n]*metric_responses", final)) == 1
+
+
+@pytest.mark.parametrize("name", ["hourly_costs"])
+def test_tasks_have_bounded_samples(spark, folder, name):
+    """Samples become rows only in tasks whose number follows the size of the files, and no task sorts
+    them to find repeats: a few tasks with all samples would run out of memory on a larger fleet."""
+    plan = plan_of(getattr(jobs, name)(spark, folder))
+    assert re.search(r"hashpartitioning\(account_id#\d+, region#\d+, name#\d+, \d+\), REPARTITION_BY_NUM", plan)
+    assert not [line for line in plan.splitlines() if "SortAggregate" in line and "timestamp#" in line]
