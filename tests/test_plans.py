@@ -56,7 +56,7 @@ def test_summary_scans_responses_once(spark, folder):
     assert len(re.findall(r"FileScan parquet [^\n]*metric_responses", final)) == 1
 
 
-@pytest.mark.parametrize("name", ["hourly_costs"])
+@pytest.mark.parametrize("name", ["estimate_capacity"])
 def test_tasks_have_bounded_samples(spark, folder, name):
     """Samples become rows only in tasks whose number follows the size of the files, and no task sorts
     them to find repeats: a few tasks with all samples would run out of memory on a larger fleet."""
