@@ -107,6 +107,8 @@ def train(docs: DataFrame, labels: DataFrame, label: str = "toxic", rows: int =
     in_order = sample.repartition(1).sortWithinPartitions(F.xxhash64("doc_id"), "doc_id")
     found = (in_order.select(F.col("text").cast("binary"), "label").mapInArrow(fit, "bucket long, weight double")
              .toPandas().sort_values("bucket"))
+    if found.empty:  # without labelled rows Spark may start no task
+        return learn([], [])
     return Model(found["bucket"].to_numpy()[:-1], found["weight"].to_numpy()[:-1], float(found["weight"].iloc[-1]))
 
 
