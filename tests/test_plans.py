@@ -56,10 +56,17 @@ def test_summary_scans_responses_once(spark, folder):
     assert len(re.findall(r"FileScan parquet [^\n]*metric_responses", final)) == 1
 
 
-@pytest.mark.parametrize("name", ["estimate_capacity"])
+@pytest.mark.parametrize("name", ["estimate_capacity", "recent_decrease", "scaling_events", "consumed_rates", "pair_directions"])
 def test_tasks_have_bounded_samples(spark, folder, name):
     """Samples become rows only in tasks whose number follows the size of the files, and no task sorts
     them to find repeats: a few tasks with all samples would run out of memory on a larger fleet."""
     plan = plan_of(getattr(jobs, name)(spark, folder))
     assert re.search(r"hashpartitioning\(account_id#\d+, region#\d+, name#\d+, \d+\), REPARTITION_BY_NUM", plan)
     assert not [line for line in plan.splitlines() if "SortAggregate" in line and "timestamp#" in line]
+
+
+@pytest.mark.parametrize("name", ["hourly_costs", "resource_totals", "utilization_sweep"])
+def test_simulation_sorts_no_samples(spark, folder, name):
+    """Each series reaches the simulation as one row: sorting its samples would fill a task's memory."""
+    before = plan_of(getattr(jobs, name)(spark, folder)).split("FlatMapGroupsInPandas")[1]
+    assert not re.search(r"Sort \[[^\n]*timestamp#|Window \[|SortAggregate", before)
