@@ -114,15 +114,14 @@ def build(vectors: np.ndarray, degree: int = 32, width: int = 64, shrink: int =
     return levels, [_graph(lifted[rows], degree, width) for rows in levels]
 
 
-def search(vectors: np.ndarray, levels: list[np.ndarray], links: list[np.ndarray], queries: np.ndarray, width: int) -> np.ndarray:
+def search(lifted: np.ndarray, levels: list[np.ndarray], links: list[np.ndarray], queries: np.ndarray, width: int) -> np.ndarray:
     """Rows near each query, from the top level down; -1 where there are fewer than ``width``."""
-    lifted = _lift(vectors, float(np.linalg.norm(vectors, axis=1).max()))
     queries = np.hstack((queries, np.zeros((len(queries), 1)))).astype(np.float32)
     start = np.zeros((len(queries), 1), int)
     for rows, graph in zip(reversed(levels), reversed(links)):
         if len(start[0]) > 1 or len(rows) != len(levels[-1]):
             start = np.where(start >= 0, np.searchsorted(rows, start), -1)
-        near, _ = _walk(lifted[rows], graph, queries, start, width if len(rows) == len(vectors) else 8)
+        near, _ = _walk(lifted[rows], graph, queries, start, width if len(rows) == len(lifted) else 8)
         start = np.where(near >= 0, rows[near], -1)
     return start
 
@@ -168,36 +167,49 @@ def nearest(table: DataFrame, queries: DataFrame, k: int = 20, id_col: str = "ve
     shared_dir(spark)
     shards = max(least_shards, -(-table.count() // shard_rows))
     graphs = index(table, shards, id_col, vector_col).checkpoint()
-    asked = _usable(queries, id_col, vector_col).withColumn("dim", F.size("vector"))
-    blocks = max(1, -(-queries.count() // block))
-    asked = (asked.groupBy("dim", F.pmod(F.xxhash64("vec_id"), F.lit(blocks)).alias("block"))
-             .agg(F.sort_array(F.collect_list(F.struct("vec_id", "vector"))).alias("asked")))
+    asked = _usable(queries, id_col, vector_col).select(
+        F.size("vector").alias("dim"), F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).alias("shard"), "vec_id", "vector")
+
+    def load(row: dict) -> tuple:
+        ids, first = (np.frombuffer(row[c], np.int64) for c in ("ids", "first"))
+        vectors = np.frombuffer(row["vectors"], np.float64).reshape(len(first) - 1, -1)
+        levels = [np.frombuffer(x, np.int32) for x in row["levels"]]
+        links = [np.frombuffer(x, np.int32).reshape(len(r), -1) for x, r in zip(row["links"], levels)]
+        return ids, first, vectors, _lift(vectors, float(np.linalg.norm(vectors, axis=1).max())), levels, links
+
+    def near_in(graph: tuple, wanted: np.ndarray, probe: np.ndarray) -> pa.RecordBatch:
+        ids, first, vectors, lifted, levels, links = graph
+        near = search(lifted, levels, links, probe, width)
+        query, place = np.nonzero(near >= 0)
+        score = np.einsum("qwd,qd->qw", vectors[near], probe)[query, place]
+        rows = near[query, place]
+        same = np.minimum(first[rows + 1] - first[rows], k + 1)  # equal vectors: the smallest ids win
+        query, score = np.repeat(query, same), np.repeat(score, same)
+        found = ids[np.repeat(first[rows], same) + np.arange(len(query)) - np.repeat(np.cumsum(same) - same, same)]
+        order = np.lexsort((found, -score, query))
+        order = order[found[order] != wanted[query[order]]]
+        rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+        order = order[rank < k]
+        return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (wanted[query], found, score)], ["query_id", "vec_id", "score"])
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, graph = None, None
         for batch in batches:
-            for row in range(batch.num_rows):
-                ids, first, vectors, levels, links, asked = (batch.column(i)[row] for i in range(6))
-                ids, first = (np.frombuffer(x.as_py(), np.int64) for x in (ids, first))
-                vectors = np.frombuffer(vectors.as_py(), np.float64).reshape(len(first) - 1, -1)
-                levels = [np.frombuffer(x, np.int32) for x in levels.as_py()]
-                links = [np.frombuffer(x, np.int32).reshape(len(r), -1) for x, r in zip(links.as_py(), levels)]
-                wanted = asked.values.field("vec_id").to_numpy()
-                probe = asked.values.field("vector").flatten().to_numpy().reshape(len(wanted), -1)
-                near = search(vectors, levels, links, probe, width)
-                query, place = np.nonzero(near >= 0)
-                score = np.einsum("qwd,qd->qw", vectors[near], probe)[query, place]
-                rows = near[query, place]
-                same = np.minimum(first[rows + 1] - first[rows], k + 1)  # equal vectors: the smallest ids win
-                query, score = np.repeat(query, same), np.repeat(score, same)
-                found = ids[np.repeat(first[rows], same) + np.arange(len(query)) - np.repeat(np.cumsum(same) - same, same)]
-                order = np.lexsort((found, -score, query))
-                order = order[found[order] != wanted[query[order]]]
-                rank = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-                order = order[rank < k]
-                yield pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (wanted[query], found, score)], ["query_id", "vec_id", "score"])
-
-    every = asked.withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))))
-    found = (graphs.join(every, ["dim", "shard"]).select("ids", "first", "vectors", "levels", "links", "asked")
+            keys = np.stack([batch[c].to_numpy() for c in ("dim", "shard")], 1)
+            cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(1)) + 1
+            for at, end in zip([0, *cuts], [*cuts, len(keys)]):
+                if batch["ids"][at].is_valid:
+                    held, graph = tuple(keys[at]), load(batch.slice(at, 1).to_pylist()[0])
+                    at += 1
+                if held != tuple(keys[end - 1]):
+                    continue  # no vector of this length in the shard
+                for start in range(at, end, block):
+                    part = batch.slice(start, min(block, end - start))
+                    yield near_in(graph, part["vec_id"].to_numpy(), part["vector"].flatten().to_numpy().reshape(len(part), -1))
+
+    # A shard's graph comes first and its queries stream past it, so a task holds one graph at a time.
+    found = (graphs.unionByName(asked, allowMissingColumns=True).repartition(4 * shards, "dim", "shard")
+             .sortWithinPartitions("dim", "shard", F.col("vec_id").asc_nulls_first())
              .mapInArrow(find, "query_id long, vec_id long, score double"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
