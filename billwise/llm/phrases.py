@@ -31,7 +31,7 @@ WORDS = 3
 _END = b"\xff"  # the end of a piece; no byte of UTF-8
 _PLAIN = bytes(255 if c in b".,;:!?\n\x0b\x0c\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 _BITS = 21
-_BLOCK = 8 << 20
+_BLOCK = 4 << 20  # bytes of text; its words take many times as much of a task's memory
 _MOST_TASKS = 20_000
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 

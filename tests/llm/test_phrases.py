@@ -5,6 +5,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from billwise.llm import phrases
@@ -76,3 +77,10 @@ def test_groups_keep_to_the_budget():
 
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], DOCS)).collect() == []
+
+
+def test_blocks_of_text_are_small():
+    """A task holds the words of one block, which take many times the memory of its text."""
+    texts = pa.record_batch({"lang": ["en"] * 40, "text": pa.array([b"word " * 50_000] * 40, pa.binary())})
+    sizes = [sum(len(w) + 1 for w in words) for _, words in phrases._blocks([texts])]
+    assert sum(sizes) == 40 * (5 * 50_000 + 2) and max(sizes) < 5 << 20
