@@ -228,6 +228,9 @@ def test_debug_files_hold_what_the_run_computed(spark):
     assert found == {"dynamodb_table_info.csv": (1, 1, 0.0), "metrics.csv": (6, 1, pytest.approx(1.2)), "estimate.csv": (6, 1, 6.0),
                      "cost_estimate.csv": (2, 1, cost), "recommendation_summary.csv": (2, 1, cost)}
     assert {r.index_name for r in report.read_summary(spark, out).collect()} == {odd}
+    parts = {file: [f for f in os.listdir(os.path.join(out, file)) if f.startswith("part-")] for file in found}
+    packed = {file for file, names in parts.items() if all(f.endswith(".csv.gz") for f in names)}
+    assert packed == {"metrics.csv", "estimate.csv", "cost_estimate.csv"}  # those that grow with the samples
 
 
 def test_report_on_empty_input_has_a_header(spark, fleet):
