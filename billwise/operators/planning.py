@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from billwise.config import AdvisorConfig, CONSUMED_READ, CONSUMED_WRITE, PROVISIONED_READ, PROVISIONED_WRITE
 from billwise.functions import base_table_name, consumed_to_provisioned, hour_price, request_price
 from billwise.operators.advice import TOTAL_KEY, recommended_cost_expr, recommended_mode_expr, with_current_mode
-from billwise.operators.capacity import OWN_SETTINGS, estimates_with_provisioned
-from billwise.operators.costs import hours_of_estimates
+from billwise.operators.capacity import OWN_SETTINGS, hourly_estimates
+from billwise.operators.costs import priced
 from billwise.operators.samples import FAMILY, RESOURCE
 
 
@@ -107,7 +107,7 @@ def own_settings(catalog: DataFrame) -> DataFrame:
 
 def validate_simulation(metrics: DataFrame, catalog: DataFrame, config: AdvisorConfig) -> DataFrame:
     """Simulated against real hourly capacity, each resource simulated under its own settings."""
-    hours = hours_of_estimates(estimates_with_provisioned(metrics, config, own_settings(catalog)), config)
+    hours = priced(hourly_estimates(metrics, config, own_settings(catalog)), config)
     error = F.avg(F.abs(F.col("est_provisioned_unit") - F.col("provisioned_unit")))
     compared = hours.where(F.col("provisioned_unit").isNotNull()).groupBy(*TOTAL_KEY).agg(
         F.count("*").alias("hours"), F.avg("est_provisioned_unit").alias("mean_simulated"),
@@ -133,11 +133,11 @@ def commitment_plan(hours: DataFrame, config: AdvisorConfig, price_factor: float
         above = F.aggregate("demand", F.lit(0.0), lambda total, d: total + F.greatest(d - reserved, F.lit(0.0)))
         return F.lit(price_factor * n) * reserved + above
 
-    priced = (plans.withColumn("low", F.floor(at_rank).cast("double")).withColumn("high", F.ceil(at_rank).cast("double"))
+    options = (plans.withColumn("low", F.floor(at_rank).cast("double")).withColumn("high", F.ceil(at_rank).cast("double"))
               .withColumn("low_units", units(F.col("low"))).withColumn("high_units", units(F.col("high"))))
     more = F.col("high_units") < F.col("low_units") * (1 - 1e-12)  # rounding is no gain
     price = hour_price("metric_name", config)
-    return (priced.select("account_id", "region", "metric_name", F.when(more, F.col("high")).otherwise(F.col("low")).cast("long").alias("reserved_units"),
+    return (options.select("account_id", "region", "metric_name", F.when(more, F.col("high")).otherwise(F.col("low")).cast("long").alias("reserved_units"),
                           (price * units(F.lit(0.0))).alias("current_cost"),
                           (price * F.when(more, F.col("high_units")).otherwise(F.col("low_units"))).alias("planned_cost"))
             .withColumn("saving", F.col("current_cost") - F.col("planned_cost")))

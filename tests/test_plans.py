@@ -70,3 +70,13 @@ def test_simulation_sorts_no_samples(spark, folder, name):
     """Each series reaches the simulation as one row: sorting its samples would fill a task's memory."""
     before = plan_of(getattr(jobs, name)(spark, folder)).split("FlatMapGroupsInPandas")[1]
     assert not re.search(r"Sort \[[^\n]*timestamp#|Window \[|SortAggregate", before)
+
+
+@pytest.mark.parametrize("name", ["hourly_costs", "resource_totals", "utilization_sweep", "validate_simulation"])
+def test_samples_are_shuffled_once(spark, folder, name):
+    """Samples are cleaned by the task that simulates their resource, and leave it as hours: between the shuffle
+    of the responses and the simulation there is no other one, and no hour is shuffled."""
+    plan = plan_of(getattr(jobs, name)(spark, folder))
+    carried = [columns for columns in re.findall(r"REPARTITION_BY_COL(.*?)FileScan", plan, re.S)]
+    assert len(carried) == 1 and plan.count("FlatMapGroupsInPandas") == 1 and "FlatMapGroupsInArrow" not in plan
+    assert not re.search(r"Exchange hashpartitioning\([^)]*(timestamp|hour_us)#", plan)
