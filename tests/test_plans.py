@@ -80,3 +80,7 @@ def test_samples_are_shuffled_once(spark, folder, name):
     carried = [columns for columns in re.findall(r"REPARTITION_BY_COL(.*?)FileScan", plan, re.S)]
     assert len(carried) == 1 and plan.count("FlatMapGroupsInPandas") == 1 and "FlatMapGroupsInArrow" not in plan
     assert not re.search(r"Exchange hashpartitioning\([^)]*(timestamp|hour_us)#", plan)
+
+
+def test_index_cost_share_reads_responses_once(spark, folder):
+    assert len(re.findall(r"FileScan parquet [^\n]*metric_responses", plan_of(jobs.index_cost_share(spark, folder)))) == 1
