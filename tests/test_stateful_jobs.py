@@ -120,6 +120,21 @@ def test_streamed_sessions_take_in_late_files(spark, fleet, response_files):
     assert rows(got) == rows(traffic.traffic_sessions(metrics))
 
 
+def test_streams_keep_results_not_samples(spark):
+    """Made-up responses: one passes midnight, a later one corrects a minute."""
+    midnight = datetime(2026, 11, 4, tzinfo=timezone.utc)
+    times = [midnight + timedelta(minutes=i) for i in range(-30, 30)]
+    one = response(1, [("TableName", "a")], [(CONSUMED_READ, times, [1.0] * 59 + [None], "Complete")], times[-1])
+    other = response(2, [("TableName", "a")], [(CONSUMED_READ, times[:1], [5.0], "Complete")], times[-1] + timedelta(days=2))
+    listing = listing_frame(spark, [listing_row(CONSUMED_READ, [("TableName", "a")])])
+    watched, out, checkpoint = (tempfile.mkdtemp() for _ in range(3))
+    for taken, first in ((one, 30.0), (other, 34.0)):
+        responses_frame(spark, [taken]).write.mode("append").parquet(watched)
+        found = ingest.streaming_hourly_ondemand_cost(spark, watched, listing, out, checkpoint)
+        assert [r.ondemand_unit for r in found.orderBy("timestamp").collect()] == [first, 29.0]
+    assert spark.read.parquet(f"{out}/results_by_day").count() == 3
+
+
 def test_backfill_resumes_where_it_stopped(spark, fleet):
     table = tempfile.mkdtemp()
     first, *rest = collection_days(fleet.metric_responses)
